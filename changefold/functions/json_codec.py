@@ -27,8 +27,13 @@ MEMBERS_TYPE = f"array<{USER_STRUCT}>"
 REASONS = ("null_key", "empty", "not_json", "wrong_shape", "unknown_field")
 
 
-def _parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Spark would otherwise copy an expensive expression (a JSON parse) into
+    every place that uses it, and again into any filter pushed below it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def _second_is_true(parsed: Column) -> Column:
@@ -37,6 +42,15 @@ def _second_is_true(parsed: Column) -> Column:
     ).isNull()
 
 
+def _single_document(value: Column) -> Column:
+    """Two-parse check for values containing the text ``true``."""
+    return let(
+        F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))),
+        lambda alone: F.try_variant_get(alone, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(alone, "$[1]", "variant").isNull(),
+    )
+
+
 def json_document(value: Column) -> Column:
     """VARIANT of ``value`` when it is exactly one JSON document, else null.
 
@@ -44,19 +58,16 @@ def json_document(value: Column) -> Column:
     what follows, so the text is parsed as the array ``[value,true]``.  When the
     value does not contain the literal ``true``, the ``true`` found as second
     element can only be the appended one, so the first element spans the
-    whole value.  Values that do contain ``true`` fall back to two parses:
-    ``[value]`` must hold one element and ``[value,true]`` two.
+    whole value.  Values that do contain ``true`` also need ``[value]`` to
+    hold exactly one element.
     """
-    with_marker = _parse(F.concat(F.lit("["), value, F.lit(",true]")))
-    alone = _parse(F.concat(F.lit("["), value, F.lit("]")))
-    fast_ok = _second_is_true(with_marker)
-    slow_ok = (
-        fast_ok
-        & F.try_variant_get(alone, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return let(
+        F.try_parse_json(F.concat(F.lit("["), value, F.lit(",true]"))),
+        lambda m: F.when(
+            _second_is_true(m) & ((F.instr(value, "true") == 0) | _single_document(value)),
+            F.try_variant_get(m, "$[0]", "variant"),
+        ),
     )
-    ok = F.when(F.instr(value, "true") > 0, slow_ok).otherwise(fast_ok)
-    return F.when(ok, F.try_variant_get(with_marker, "$[0]", "variant"))
 
 
 def _is_string_or_null(v: Column) -> Column:
@@ -101,7 +112,8 @@ def group_list_ok(doc: Column) -> Column:
 
 def user_value_reason(value: Column, doc: Column | None = None) -> Column:
     """Why a non-null user value cannot be applied, or null when it can."""
-    doc = json_document(value) if doc is None else doc
+    if doc is None:
+        return let(json_document(value), lambda d: user_value_reason(value, d))
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.lit("empty"))
@@ -113,7 +125,8 @@ def user_value_reason(value: Column, doc: Column | None = None) -> Column:
 
 def id_list_reason(value: Column, doc: Column | None = None) -> Column:
     """Why a non-null membership-list value cannot be applied, or null."""
-    doc = json_document(value) if doc is None else doc
+    if doc is None:
+        return let(json_document(value), lambda d: id_list_reason(value, d))
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.lit("empty"))

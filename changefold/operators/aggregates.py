@@ -97,37 +97,52 @@ def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None)
     """Each group's member list after each of its changes: group_id, seq, pos, members.
 
     ``changes``: rows of :func:`rekey_by_group` (``ts`` carried when
-    present).  A member's list entry is
-    {id, name, group}; a list is ordered by the ``seq`` of the members'
-    latest records; ``members`` is null when the group is empty.
+    present).  A member's list entry is {id, name, group}; a list is ordered
+    by the (seq, pos) of the members' latest records; ``members`` is null
+    when the group is empty.
 
     The n-th change of a group is numbered per group.  An added member version
     is live from its own change until just before the member's next change in
     that group (or the group's last change), so each version is copied to
     exactly the lists it belongs to: the rows exploded equal the output size.
+    Every change row also starts a span at its own n, which carries the
+    change's seq, pos and ts, so no join back is needed.  The spans are
+    shuffled by (group, n), so one group with many changes is spread over
+    all tasks instead of being collected in one.
     """
+    extra = ["ts"] if "ts" in changes.columns else []
     df = number_within(changes, ["group_id"], ["seq", "pos"], "n", buckets)
     df = next_row(df, ["group_id", "member_key"], ["seq", "pos"], ["n"], "_next", buckets)
     last = df.groupBy("group_id").agg(F.max("n").alias("_last_n"))
     df = df.join(last, "group_id", "inner")
     is_add = F.col("kind") == "add"
     end = F.when(is_add, F.coalesce(F.col("_next.n") - 1, F.col("_last_n"))).otherwise(F.col("n"))
+    # A version's place in the list is its own change number: n follows (seq, pos).
     entry = F.when(
         is_add,
         F.struct(
-            F.struct("seq", "pos").alias("order"),
+            F.col("n").alias("order"),
             F.struct(F.col("user_id").alias("id"), F.col("name").alias("name"), F.col("group_id").alias("group")).alias(
                 "m"
             ),
         ),
     )
-    spans = df.select("group_id", F.explode(F.sequence(F.col("n"), end)).alias("n"), entry.alias("entry"))
-    lists = spans.groupBy("group_id", "n").agg(F.collect_list("entry").alias("_entries"))
+    head = F.struct("seq", "pos", *extra)
+    spans = df.select(
+        "group_id", F.posexplode(F.sequence(F.col("n"), end)).alias("_k", "_n"), entry.alias("entry"), head.alias("head")
+    ).select("group_id", "_n", "entry", F.when(F.col("_k") == 0, F.col("head")).alias("head"))
+    spans = spans.repartition("group_id", "_n")
+    lists = spans.groupBy("group_id", "_n").agg(
+        F.collect_list("entry").alias("_entries"), F.max("head").alias("_head")
+    )
     members = F.transform(F.array_sort(F.col("_entries")), lambda e: e.getField("m"))
-    lists = lists.select("group_id", "n", F.when(F.size("_entries") > 0, members).cast(MEMBERS_TYPE).alias("members"))
-    extra = ["ts"] if "ts" in changes.columns else []
-    heads = df.select("group_id", "n", "seq", "pos", *extra)
-    return heads.join(lists, ["group_id", "n"], "inner").select("group_id", "seq", "pos", *extra, "members")
+    return lists.select(
+        "group_id",
+        F.col("_head.seq").alias("seq"),
+        F.col("_head.pos").alias("pos"),
+        *[F.col(f"_head.{c}").alias(c) for c in extra],
+        F.when(F.size("_entries") > 0, members).cast(MEMBERS_TYPE).alias("members"),
+    )
 
 
 def empty_group_tombstones(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:

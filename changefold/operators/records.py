@@ -19,41 +19,56 @@ from pyspark.sql import functions as F
 from changefold.functions import json_codec as J
 
 
+def _decoded(log: DataFrame, decode) -> DataFrame:
+    """Add the fields of ``decode(value, doc)`` (a struct) with the document parsed once.
+
+    The struct comes out of a one-row generator, so a later filter on its
+    fields stays above it instead of being pushed down and re-parsing.
+    """
+    body = J.let(J.json_document(F.col("value")), lambda d: decode(F.col("value"), d))
+    return log.select("*", F.inline(F.array(body)))
+
+
 def decode_users(log: DataFrame, out: str = "user") -> DataFrame:
     """Add ``is_delete``, ``reason`` and ``out`` (struct id, name, group) to a user log."""
-    doc = J.json_document(F.col("value"))
-    return (
-        log.withColumn("_doc", doc)
-        .withColumn("is_delete", F.col("value").isNull())
-        .withColumn("reason", J.user_value_reason(F.col("value"), F.col("_doc")))
-        .withColumn(out, F.when(F.col("value").isNotNull() & F.col("reason").isNull(), J.user_struct(F.col("_doc"))))
-        .drop("_doc")
-    )
+
+    def decode(value, d):
+        reason = J.user_value_reason(value, d)
+        return F.struct(
+            value.isNull().alias("is_delete"),
+            reason.alias("reason"),
+            F.when(value.isNotNull() & reason.isNull(), J.user_struct(d)).alias(out),
+        )
+
+    return _decoded(log, decode)
 
 
 def decode_id_lists(log: DataFrame, out: str = "ids") -> DataFrame:
     """Add ``is_delete``, ``reason`` and ``out`` (array of ids, nulls kept) to a list log."""
-    doc = J.json_document(F.col("value"))
-    return (
-        log.withColumn("_doc", doc)
-        .withColumn("is_delete", F.col("value").isNull())
-        .withColumn("reason", J.id_list_reason(F.col("value"), F.col("_doc")))
-        .withColumn(out, F.when(F.col("value").isNotNull() & F.col("reason").isNull(), J.id_array(F.col("_doc"))))
-        .drop("_doc")
-    )
+
+    def decode(value, d):
+        reason = J.id_list_reason(value, d)
+        return F.struct(
+            value.isNull().alias("is_delete"),
+            reason.alias("reason"),
+            F.when(value.isNotNull() & reason.isNull(), J.id_array(d)).alias(out),
+        )
+
+    return _decoded(log, decode)
 
 
 def decode_group_lists(log: DataFrame, out: str = "members") -> DataFrame:
     """Add ``is_delete``, ``valid`` and ``out`` (array of user structs) to a group log."""
-    doc = J.json_document(F.col("value"))
-    return (
-        log.withColumn("_doc", doc)
-        .withColumn("is_delete", F.col("value").isNull())
-        .withColumn("_ok", F.col("value").isNotNull() & F.col("_doc").isNotNull() & J.group_list_ok(F.col("_doc")))
-        .withColumn("valid", F.col("is_delete") | F.col("_ok"))
-        .withColumn(out, F.when(F.col("_ok"), J.members_array(F.col("_doc"))))
-        .drop("_doc", "_ok")
-    )
+
+    def decode(value, d):
+        ok = value.isNotNull() & d.isNotNull() & J.group_list_ok(d)
+        return F.struct(
+            value.isNull().alias("is_delete"),
+            (value.isNull() | ok).alias("valid"),
+            F.when(ok, J.members_array(d)).alias(out),
+        )
+
+    return _decoded(log, decode)
 
 
 def valid_users(log: DataFrame) -> DataFrame:

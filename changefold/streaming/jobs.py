@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changefold.functions.json_codec import MEMBERS_TYPE
 from changefold.operators.audits import quarantine_reason
 from changefold.operators.records import decode_id_lists, decode_users
 from changefold.sources.logs import value_bytes
@@ -117,10 +118,7 @@ def user_groups(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: st
     """Run the flagship: group changes as JSON lists (null = group deleted) appended to ``out_dir``."""
     enable_keyed_state(spark)
     lists = group_lists(feed(spark, feed_dir, files_per_batch))
-    out = lists.select(
-        "group_id", "seq", "pos", "ts", F.to_json("members", {"ignoreNullFields": "false"}).alias("value"), "member_keys"
-    )
-    return append_log(out, out_dir, checkpoint, once)
+    return append_log(lists, out_dir, checkpoint, once)
 
 
 def quarantine(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
@@ -189,7 +187,9 @@ def member_lists(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: s
     enable_keyed_state(spark)
     users = _users(feed(spark, feed_dir, files_per_batch), "grouped_users")
     changes = _by(users, "key", P.Rekey(), P.CHANGE_OUT)
-    return append_log(_by(changes, "group_id", P.MemberLists(), P.LIST_OUT), out_dir, checkpoint, once)
+    lists = _by(changes, "group_id", P.MemberLists(), P.LIST_OUT)
+    out = lists.select("group_id", "seq", "pos", "ts", F.from_json("value", MEMBERS_TYPE).alias("members"))
+    return append_log(out, out_dir, checkpoint, once)
 
 
 def association_memberships(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
