@@ -7,7 +7,7 @@ records of one or more logs: ``log, seq, source_partition, ts, key, value``
 and the logs of one job are consumed together.
 
 Each job decodes and validates in Spark expressions, keeps keyed state in
-checkpointed ``transformWithStateInPandas`` operators, and appends its output
+checkpointed ``transformWithState`` operators, and appends its output
 -- deletes included, stamped with ``batch_ts``, the micro-batch start -- to a
 Parquet log folder with exactly-once file-sink semantics.  Restarting a job
 with the same checkpoint resumes after the last committed micro-batch; a new
@@ -25,6 +25,7 @@ from changefold.operators.audits import quarantine_reason
 from changefold.operators.records import decode_id_lists, decode_users
 from changefold.sources.logs import value_bytes
 from changefold.streaming import processors as P
+from changefold.workspace import ship_package
 
 FEED_SCHEMA = (
     "log string, seq bigint, source_partition int, ts timestamp, key string, value string, batch_ts timestamp"
@@ -33,7 +34,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def enable_keyed_state(spark: SparkSession) -> None:
-    """Keyed-state operators need the RocksDB state store."""
+    """Keyed-state operators need the RocksDB state store and this package on the workers."""
+    ship_package(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
@@ -83,7 +85,7 @@ def _users(src: DataFrame, log: str = "user_records") -> DataFrame:
 
 
 def _by(df: DataFrame, key: str, processor, schema: str) -> DataFrame:
-    return df.groupBy(key).transformWithStateInPandas(processor, schema, "Append", "None")
+    return df.groupBy(key).transformWithState(processor, schema, "Append", "None")
 
 
 def flat_map_rows(src: DataFrame) -> DataFrame:
@@ -220,7 +222,7 @@ def record_counts(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint:
         "log", F.coalesce("key", F.lit("")).alias("_k"), F.col("key").isNull().alias("_null_key"), "seq",
         F.lit(0).alias("pos"), "value",
     )
-    counts = df.groupBy("log", "_k", "_null_key").transformWithStateInPandas(
+    counts = df.groupBy("log", "_k", "_null_key").transformWithState(
         P.RecordCounts(), P.COUNT_OUT, "Append", "None"
     )
     return append_log(counts, out_dir, checkpoint, once)
