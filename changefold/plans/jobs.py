@@ -20,7 +20,7 @@ from changefold.operators import flatmap as FM
 from changefold.operators import joins as JN
 from changefold.operators import membership as MB
 from changefold.operators import tables as TB
-from changefold.operators.ordering import SeqBuckets, plan_buckets, value_at_rank
+from changefold.operators.ordering import DEFAULT_ROWS_PER_BUCKET, SeqBuckets, plan_buckets, value_at_rank
 from changefold.operators.records import decode_group_lists, decode_id_lists, decode_users, valid_lists, valid_users
 from changefold.plans import reports as RP
 from changefold.plans import user_groups as UG
@@ -39,9 +39,19 @@ def _logs(spark: SparkSession, d: str, names) -> dict[str, DataFrame]:
     return {n: _log(spark, d, n) for n in names}
 
 
+ROWS_PER_BUCKET_SETTING = "changefold.rowsPerBucket"
+
+
 def _buckets(*logs: DataFrame) -> SeqBuckets | None:
+    """Bucket plan for the per-key ordered steps over ``logs``.
+
+    The target rows per bucket come from the session setting
+    ``changefold.rowsPerBucket`` when present.
+    """
+    spark = logs[0].sparkSession
+    rows = int(spark.conf.get(ROWS_PER_BUCKET_SETTING, str(DEFAULT_ROWS_PER_BUCKET)))
     seqs = reduce(lambda a, b: a.unionByName(b), [df.select("seq") for df in logs])
-    return plan_buckets(seqs)
+    return plan_buckets(seqs, rows_per_bucket=rows)
 
 
 def _lists_users(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, SeqBuckets | None]:

@@ -16,9 +16,17 @@ def same(actual, expected):
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
-@pytest.fixture(scope="module", params=["small", "odd"])
-def tables(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["small", "odd", "odd-bucketed"])
+def tables(request, spark):
+    """The small tables, the odd tables, and the odd tables with the per-key
+    ordered steps split into many seq buckets (the path taken for hot keys)."""
+    name = request.param
+    if name == "odd-bucketed":
+        spark.conf.set("changefold.rowsPerBucket", "97")
+        yield request.getfixturevalue("odd")
+        spark.conf.unset("changefold.rowsPerBucket")
+    else:
+        yield request.getfixturevalue(name)
 
 
 def _as_list(ms):
