@@ -145,16 +145,37 @@ def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None)
     )
 
 
-def empty_group_tombstones(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
-    """group_id, seq of each change after which a group that had members has none.
+def live_member_counts(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """Add ``live``: the group's member count after each change row.
 
-    Counts live members per group with a running sum: an add of a member not
-    yet in the group is +1, a replacement within the group 0, a retract -1.
+    A running sum per group: an add of a member not yet in the group is +1,
+    a replacement within the group 0, a retract -1.
     """
     df = previous_row(changes, ["group_id", "member_key"], ["seq", "pos"], ["kind"], "_before", buckets)
     was_in = F.col("_before.kind") == "add"
     delta = (
         F.when(F.col("kind") == "retract", F.lit(-1)).when(F.coalesce(was_in, F.lit(False)), F.lit(0)).otherwise(F.lit(1))
     )
-    df = running_sum(df, ["group_id"], ["seq", "pos"], delta, "_live", buckets)
-    return df.where((F.col("kind") == "retract") & (F.col("_live") == 0)).select("group_id", "seq")
+    return running_sum(df, ["group_id"], ["seq", "pos"], delta, "live", buckets).drop("_before")
+
+
+def empty_group_tombstones(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """group_id, seq of each change after which a group that had members has none."""
+    df = live_member_counts(changes, buckets)
+    return df.where((F.col("kind") == "retract") & (F.col("live") == 0)).select("group_id", "seq")
+
+
+def update_volume(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """group_id, updates, deletes, member_entries, max_members of the every-change output.
+
+    What :func:`retracting_aggregate` would emit per group -- one list per
+    change, a delete when the group empties -- measured from running member
+    counts, without building a single list.
+    """
+    df = live_member_counts(changes, buckets)
+    return df.groupBy("group_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("updates"),
+        F.count_if(F.col("live") == 0).cast("bigint").alias("deletes"),
+        F.sum("live").cast("bigint").alias("member_entries"),
+        F.max("live").cast("bigint").alias("max_members"),
+    )

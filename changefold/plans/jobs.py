@@ -413,6 +413,12 @@ def publish_group_changes(spark: SparkSession, d: str) -> DataFrame:
     return changes
 
 
+def group_update_volume(spark: SparkSession, d: str) -> DataFrame:
+    """Per group, the updates and member entries the every-change job emits."""
+    lists, users, b = _lists_users(spark, d)
+    return AG.update_volume(UG.group_changes(lists, users, b).drop("ts"), b)
+
+
 def partition_order_divergence(spark: SparkSession, d: str) -> DataFrame:
     lists, users, b = _lists_users(spark, d)
     flat = FM.retracting_flat_map(FM.list_transitions(valid_lists(lists), b), carry=["source_partition"])

@@ -107,3 +107,41 @@ def test_validation(spark, tables):
 def test_import_keyed_text(spark, tables):
     got = rows(jobs.import_keyed_text(spark, tables), ["topic", "seq", "key", "value", "file_name", "line_no"])
     same(got, M.import_keyed_text(M.load(tables, "keyed_lines")))
+
+
+def test_group_update_volume(spark, tables):
+    from collections import defaultdict
+
+    lists, users = M.load(tables, "user_lists"), M.load(tables, "user_records")
+    # The every-change log of the flagship, built by applying the model's rules in order.
+    members = defaultdict(dict)
+    joined_group, user_live, group_of = {}, {}, {}
+    events = [(s, p, "a", (u, g)) for u, g, s, p, _ts in M.retracting_flat_map(lists)]
+    events += [(r["seq"], 0, "u", (r["key"], dec)) for r, dec in M.applied(users, M.decode_user)]
+    volume = defaultdict(lambda: [0, 0, 0, 0])
+    for seq, pos, side, ev in sorted(events, key=lambda e: (e[0], e[1])):
+        k = ev[0]
+        if side == "a":
+            group_of[k] = ev[1]
+            emits = user_live.get(k) is not None
+        else:
+            user_live[k] = ev[1]
+            emits = group_of.get(k) is not None
+        if not emits:
+            continue
+        new = None if (side == "a" and ev[1] is None) or (side == "u" and ev[1] is None) else group_of[k]
+        old = joined_group.get(k)
+        for g in ([old] if old is not None and old != new else []) + ([new] if new is not None else []):
+            if g == new:
+                members[g][k] = True
+            else:
+                members[g].pop(k, None)
+            v = volume[g]
+            v[0] += 1
+            v[1] += len(members[g]) == 0
+            v[2] += len(members[g])
+            v[3] = max(v[3], len(members[g]))
+        joined_group[k] = new
+    expected = [(g, *v) for g, v in volume.items()]
+    got = rows(jobs.group_update_volume(spark, tables), ["group_id", "updates", "deletes", "member_entries", "max_members"])
+    same(got, expected)
