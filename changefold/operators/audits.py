@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import json_codec as J
+from changefold.operators.ordering import max_before
 from changefold.sources.logs import value_bytes
 
 
@@ -59,37 +60,33 @@ def hot_keys(logs: dict[str, DataFrame], threshold: float = 0.01) -> DataFrame:
     """
     frames = []
     for name, df in logs.items():
-        per_key = df.where(F.col("key").isNotNull()).groupBy("key").agg(F.count_distinct("seq").alias("records"))
-        total = per_key.agg(F.sum("records").alias("_total"))
+        keyed = df.where(F.col("key").isNotNull())
+        total = keyed.agg(F.count_distinct("seq")).first()[0] or 0
+        per_key = keyed.groupBy("key").agg(F.count_distinct("seq").alias("records"))
         frames.append(
-            per_key.crossJoin(F.broadcast(total))
-            .where(F.col("records") >= F.lit(threshold) * F.col("_total"))
-            .select(
+            per_key.where(F.col("records") >= F.lit(threshold * total)).select(
                 F.lit(name).alias("log"),
                 "key",
                 F.col("records").cast("bigint").alias("records"),
-                (F.col("records") / F.col("_total")).cast("double").alias("share"),
+                (F.col("records") / F.lit(total)).cast("double").alias("share"),
             )
         )
     return _union(frames)
 
 
-def timestamp_regressions(logs: dict[str, DataFrame]) -> DataFrame:
+def timestamp_regressions(logs: dict[str, DataFrame], buckets: dict | None = None) -> DataFrame:
     """log, key, seq, ts, prior_max_ts for records older than an earlier record of their key.
 
     ``prior_max_ts`` is the largest ``ts`` among the key's records with a
-    smaller ``seq`` (a range frame on ``seq``, so copies never see
-    themselves).
+    smaller ``seq``, so copies never see themselves.  ``buckets`` maps a log
+    name to its seq bucket plan, for logs with hot keys.
     """
     frames = []
     for name, df in logs.items():
-        w = Window.partitionBy("key").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-        found = (
-            df.where(F.col("key").isNotNull())
-            .select("key", "seq", "ts", F.max("ts").over(w).alias("prior_max_ts"))
-            .where(F.col("ts") < F.col("prior_max_ts"))
-            .dropDuplicates(["seq"])
-        )
+        b = (buckets or {}).get(name)
+        with_prior = max_before(df.where(F.col("key").isNotNull()).select("key", "seq", "ts"), ["key"], "seq", "ts",
+                                "prior_max_ts", b)
+        found = with_prior.where(F.col("ts") < F.col("prior_max_ts")).dropDuplicates(["seq"])
         frames.append(found.select(F.lit(name).alias("log"), "key", "seq", "ts", "prior_max_ts"))
     return _union(frames)
 
@@ -143,11 +140,20 @@ def quarantine_reason(log_name: str, df: DataFrame) -> Column:
     return F.when(key_null, F.lit("null_key")).otherwise(value_reason)
 
 
+def with_reason(log_name: str, df: DataFrame) -> DataFrame:
+    """``df`` with a ``reason`` column, parsed once.
+
+    The reason comes out of a one-row generator, so a filter on it is not
+    pushed below the parse and evaluated twice.
+    """
+    return df.select("*", F.inline(F.array(F.struct(quarantine_reason(log_name, df).alias("reason")))))
+
+
 def validate_logs(logs: dict[str, DataFrame]) -> DataFrame:
     """log, seq, key, reason for every record a job cannot apply (copies once)."""
     return _union(
         [
-            df.select("seq", "key", quarantine_reason(name, df).alias("reason"))
+            with_reason(name, df.select("seq", "key", "value"))
             .where(F.col("reason").isNotNull())
             .dropDuplicates(["seq"])
             .select(F.lit(name).alias("log"), "seq", "key", "reason")

@@ -153,6 +153,32 @@ def running_sum(
     )
 
 
+def max_before(
+    df: DataFrame,
+    keys: list[str],
+    seq_col: str,
+    value: str,
+    out: str,
+    buckets: SeqBuckets | None = None,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among the key's rows with a smaller ``seq_col``.
+
+    Rows with an equal ``seq_col`` (exact copies) never count for each other.
+    """
+    w = Window.partitionBy(*keys).orderBy(seq_col).rangeBetween(Window.unboundedPreceding, -1)
+    if buckets is None:
+        return df.withColumn(out, F.max(value).over(w))
+    df = df.withColumn(_B, buckets.of(F.col(seq_col)))
+    wl = Window.partitionBy(*keys, _B).orderBy(seq_col).rangeBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_mb_local", F.max(value).over(wl))
+    tails = df.groupBy(*keys, _B).agg(F.max(value).alias("_mb_tail"))
+    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    tails = tails.select(*keys, _B, F.max("_mb_tail").over(wb).alias("_mb_carry"))
+    df = df.join(tails, [*keys, _B], "left")
+    best = F.greatest(F.col("_mb_local"), F.col("_mb_carry"))
+    return df.withColumn(out, best).drop(_B, "_mb_local", "_mb_carry")
+
+
 def number_within(
     df: DataFrame,
     keys: list[str],

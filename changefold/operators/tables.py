@@ -88,3 +88,9 @@ def coalesce_updates(log: DataFrame, interval: str = "1 second") -> DataFrame:
 def split_tombstones(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(upserts, deletes) of a log: only a null value makes a delete."""
     return log.where(F.col("value").isNotNull()), log.where(F.col("value").isNull())
+
+
+def tombstone_kinds(log: DataFrame) -> DataFrame:
+    """seq, key, kind ('delete' for a null value, else 'upsert'), for writing both at once."""
+    kind = F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("upsert"))
+    return log.select("seq", "key", kind.alias("kind"))

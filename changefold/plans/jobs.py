@@ -26,7 +26,7 @@ from changefold.plans import reports as RP
 from changefold.plans import user_groups as UG
 from changefold.sources import logs as LG
 from changefold.sources import text_import as TI
-from changefold.workspace import run_folder
+from changefold.workspace import cut_lineage, run_folder
 
 MESSAGE_LIMIT = 1 << 20  # bytes; the message size limit of the log store
 
@@ -113,17 +113,14 @@ def drop_redelivered_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_tombstones(spark: SparkSession, d: str) -> DataFrame:
-    """Write deletes and upserts of the user log as two outputs: seq, key, kind."""
+    """Write deletes and upserts of the user log as two outputs in one pass: seq, key, kind.
+
+    The outputs are the folders ``kind=upsert`` and ``kind=delete``.
+    """
     log = LG.distinct_records(_log(spark, d, "user_records")).select("seq", "key", "value")
-    upserts, deletes = TB.split_tombstones(log)
     base = run_folder(spark, "split_tombstones")
-    upserts.select("seq", "key").write.parquet(f"{base}/upserts")
-    deletes.select("seq", "key").write.parquet(f"{base}/deletes")
-    return (
-        spark.read.parquet(f"{base}/upserts")
-        .withColumn("kind", F.lit("upsert"))
-        .unionByName(spark.read.parquet(f"{base}/deletes").withColumn("kind", F.lit("delete")))
-    )
+    TB.tombstone_kinds(log).write.partitionBy("kind").parquet(base)
+    return spark.read.parquet(base).select("seq", "key", "kind")
 
 
 def count_records(spark: SparkSession, d: str) -> DataFrame:
@@ -288,7 +285,7 @@ def table_join_changelog(spark: SparkSession, d: str) -> DataFrame:
 
 def foreign_key_join_changelog(spark: SparkSession, d: str) -> DataFrame:
     lists, ulog, b = _lists_users(spark, d)
-    assoc = FM.association_flat_map(FM.list_transitions(valid_lists(lists), b))
+    assoc = cut_lineage(FM.association_flat_map(FM.list_transitions(valid_lists(lists), b)), "associations")
     users = valid_users(ulog).select("key", "seq", "user")
     return JN.foreign_key_join_changelog(assoc, users, b)
 
@@ -312,13 +309,17 @@ def user_groups_association(spark: SparkSession, d: str) -> DataFrame:
 
 
 def user_groups_changelog(spark: SparkSession, d: str) -> DataFrame:
+    """Every group update, deletes included: group_id, seq, pos, ts, value."""
     lists, users, b = _lists_users(spark, d)
-    return UG.changelog(lists, users, b)
+    changes = cut_lineage(UG.group_changes(lists, users, b), "group_changes")
+    return UG.lists_log(changes, b)
 
 
 def user_groups_per_commit(spark: SparkSession, d: str) -> DataFrame:
+    """The last update of each group per one-second commit interval."""
     lists, users, b = _lists_users(spark, d)
-    return UG.per_commit(lists, users, "1 second", b)
+    changes = cut_lineage(UG.group_changes(lists, users, b), "group_changes")
+    return UG.coalesce_per_commit(UG.lists_log(changes, b), "1 second")
 
 
 def lower_median_list_seq(spark: SparkSession, d: str) -> int:
@@ -432,41 +433,34 @@ def partition_order_divergence(spark: SparkSession, d: str) -> DataFrame:
 
 
 def amplification_report(spark: SparkSession, d: str) -> DataFrame:
-    """Records in and out of each stage of the user-groups job."""
+    """Records in and out of each stage of the user-groups job.
+
+    Each stage's output is materialized once and feeds the next stage, so the
+    report costs one run of the job.
+    """
     lists, users, b = _lists_users(spark, d)
-    flat = UG.flat_rows(lists, b)
-    joined = UG.joined_changes(lists, users, b)
-    changes = UG.group_changes(lists, users, b)
-    out = UG.changelog(lists, users, b)
-    per_commit = UG.per_commit(lists, users, "1 second", b)
-
-    def n(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("c"))
-
-    lists_in = lists.agg(F.count_distinct("seq").alias("c"))
-    users_in = users.agg(F.count_distinct("seq").alias("u"))
-    join_in = n(flat).crossJoin(users_in).select((F.col("c") + F.col("u")).alias("c"))
+    flat = cut_lineage(UG.flat_rows(lists, b), "flat_rows")
+    joined = cut_lineage(UG.join_flat_rows(flat, users, b), "joined_changes")
+    changes = cut_lineage(UG.rekey_joined(joined, b), "group_changes")
+    out = cut_lineage(UG.lists_log(changes, b), "group_lists")
+    per_commit = UG.coalesce_per_commit(out, "1 second")
+    counted = {
+        "user_lists": lists.agg(F.count_distinct("seq")).first()[0],
+        "user_records": users.agg(F.count_distinct("seq")).first()[0],
+    }
+    sizes = {name: df.count() for name, df in
+             [("flat", flat), ("joined", joined), ("changes", changes), ("out", out), ("per_commit", per_commit)]}
     stages = [
-        ("retracting_flat_map", lists_in, n(flat)),
-        ("table_join", join_in, n(joined)),
-        ("rekey_by_group", n(joined), n(changes)),
-        ("retracting_aggregate", n(changes), n(out)),
-        ("per_commit", n(out), n(per_commit)),
+        ("retracting_flat_map", counted["user_lists"], sizes["flat"]),
+        ("table_join", sizes["flat"] + counted["user_records"], sizes["joined"]),
+        ("rekey_by_group", sizes["joined"], sizes["changes"]),
+        ("retracting_aggregate", sizes["changes"], sizes["out"]),
+        ("per_commit", sizes["out"], sizes["per_commit"]),
     ]
-    frames = []
-    for i, (name, a, z) in enumerate(stages):
-        frames.append(
-            a.select(F.col("c").alias("records_in"))
-            .crossJoin(z.select(F.col("c").alias("records_out")))
-            .select(
-                F.lit(i + 1).alias("step"),
-                F.lit(name).alias("stage"),
-                F.col("records_in").cast("bigint"),
-                F.col("records_out").cast("bigint"),
-                F.try_divide(F.col("records_out"), F.col("records_in")).cast("double").alias("amplification"),
-            )
-        )
-    return reduce(lambda x, y: x.unionByName(y), frames)
+    rows = [(i + 1, name, int(a_), int(z), (z / a_) if a_ else None) for i, (name, a_, z) in enumerate(stages)]
+    return spark.createDataFrame(
+        rows, "step int, stage string, records_in bigint, records_out bigint, amplification double"
+    )
 
 
 # --- audits ----------------------------------------------------------------
@@ -481,7 +475,8 @@ def hot_keys(spark: SparkSession, d: str, threshold: float = 0.01) -> DataFrame:
 
 
 def timestamp_regressions(spark: SparkSession, d: str) -> DataFrame:
-    return AU.timestamp_regressions(_logs(spark, d, LG.INPUT_LOGS))
+    logs = _logs(spark, d, LG.INPUT_LOGS)
+    return AU.timestamp_regressions(logs, {name: _buckets(log) for name, log in logs.items()})
 
 
 def payload_key_mismatch(spark: SparkSession, d: str) -> DataFrame:

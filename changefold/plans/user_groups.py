@@ -84,17 +84,23 @@ def association(lists_log: DataFrame, users_log: DataFrame) -> DataFrame:
     )
 
 
-def joined_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
-    """Change log of users joined with their group: user_key, seq, pos, ts, is_delete, user_id, name, group_id."""
-    flat = flat_rows(lists_log, buckets)
+def join_flat_rows(flat: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """Change log of users joined with the groups the flat-map assigns them.
+
+    Output: user_key, seq, pos, ts, is_delete, user_id, name, group_id.
+    """
     mapping = flat.select(F.col("user_id").alias("key"), "seq", "pos", "ts", "group_id")
     users = valid_users(users_log).select("key", "seq", F.lit(0).alias("pos"), "ts", "user")
     return table_join_changelog(users, mapping, buckets)
 
 
-def group_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
-    """Rows of :func:`rekey_by_group` over the joined change log, with ``ts``."""
-    joined = joined_changes(lists_log, users_log, buckets)
+def joined_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """:func:`join_flat_rows` over the flat-map of a list log."""
+    return join_flat_rows(flat_rows(lists_log, buckets), users_log, buckets)
+
+
+def rekey_joined(joined: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """Rows of :func:`rekey_by_group` over a joined change log, with ``ts``."""
     records = joined.select(
         F.col("user_key").alias("key"),
         "seq",
@@ -108,21 +114,28 @@ def group_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBucket
     return rekey_by_group(records, buckets)
 
 
-def changelog(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
-    """Every group update: group_id, seq, pos, ts, value (JSON list; null = group deleted)."""
-    lists = retracting_aggregate(group_changes(lists_log, users_log, buckets), buckets)
+def group_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """Group retractions and adds of the joined change log, with ``ts``."""
+    return rekey_joined(joined_changes(lists_log, users_log, buckets), buckets)
+
+
+def lists_log(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """Each group update as JSON: group_id, seq, pos, ts, value (null = group deleted)."""
+    lists = retracting_aggregate(changes, buckets)
     return lists.select("group_id", "seq", "pos", "ts", J.encode_members(F.col("members")).alias("value"))
 
 
-def per_commit(
-    lists_log: DataFrame, users_log: DataFrame, interval: str = "1 second", buckets: SeqBuckets | None = None
-) -> DataFrame:
+def changelog(lists_log_: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """Every group update: group_id, seq, pos, ts, value (JSON list; null = group deleted)."""
+    return lists_log(group_changes(lists_log_, users_log, buckets), buckets)
+
+
+def coalesce_per_commit(log: DataFrame, interval: str = "1 second") -> DataFrame:
     """Last group update per group and commit interval: group_id, window_start, seq, pos, value.
 
     Intervals follow the timestamps of the records that triggered the
     updates; a delete that ends an interval is kept.
     """
-    log = changelog(lists_log, users_log, buckets)
     start = F.date_trunc("second", F.col("ts")) if interval == "1 second" else F.window("ts", interval).start
     last = log.withColumn("window_start", start).groupBy("group_id", "window_start").agg(
         F.max_by(F.struct("seq", "pos", "value"), F.struct("seq", "pos")).alias("_last")
@@ -130,6 +143,13 @@ def per_commit(
     return last.select("group_id", "window_start", "_last.seq", "_last.pos", "_last.value")
 
 
+def per_commit(
+    lists_log_: DataFrame, users_log: DataFrame, interval: str = "1 second", buckets: SeqBuckets | None = None
+) -> DataFrame:
+    """:func:`changelog` coalesced per commit interval."""
+    return coalesce_per_commit(changelog(lists_log_, users_log, buckets), interval)
+
+
 def encode_groups(groups: DataFrame) -> DataFrame:
     """group_id, value: each group's members as compact JSON, in position order."""
     entry = F.struct(

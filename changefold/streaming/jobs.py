@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changefold.functions.json_codec import MEMBERS_TYPE
-from changefold.operators.audits import quarantine_reason
+from changefold.operators.audits import with_reason
 from changefold.operators.records import decode_id_lists, decode_users
 from changefold.sources.logs import value_bytes
 from changefold.streaming import processors as P
@@ -130,7 +130,7 @@ def quarantine(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
     parts = []
     for name in logs:
         df = src.where(F.col("log") == name)
-        parts.append(df.select("log", "seq", "key", quarantine_reason(name, df).alias("reason")))
+        parts.append(with_reason(name, df).select("log", "seq", "key", "reason"))
     bad = parts[0]
     for p in parts[1:]:
         bad = bad.unionByName(p)
@@ -145,7 +145,7 @@ def pass_valid(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str
     parts = []
     for name in logs:
         df = src.where(F.col("log") == name)
-        parts.append(df.where(quarantine_reason(name, df).isNull()).drop("batch_ts"))
+        parts.append(with_reason(name, df).where(F.col("reason").isNull()).drop("reason", "batch_ts"))
     good = parts[0]
     for p in parts[1:]:
         good = good.unionByName(p)
@@ -165,7 +165,7 @@ def latest_values(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint:
     src = feed(spark, feed_dir, files_per_batch)
     df = src.where((F.col("log") == log) & F.col("key").isNotNull())
     if validate:
-        df = df.where(quarantine_reason(log, df).isNull())
+        df = with_reason(log, df).where(F.col("reason").isNull())
     df = df.select("key", "seq", F.lit(0).alias("pos"), "ts", "value")
     return append_log(_by(df, "key", P.LatestPerBatch(), P.LATEST_OUT), out_dir, checkpoint, once)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,6 +30,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/changefold/{job}-{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where an intermediate result feeds several branches of a plan, so it
+    is computed once, and a lost executor only costs the work after it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

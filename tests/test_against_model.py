@@ -145,3 +145,28 @@ def test_group_update_volume(spark, tables):
     expected = [(g, *v) for g, v in volume.items()]
     got = rows(jobs.group_update_volume(spark, tables), ["group_id", "updates", "deletes", "member_entries", "max_members"])
     same(got, expected)
+
+
+def test_timestamp_regressions(spark, tables):
+    expected = []
+    for name in ["user_lists", "user_records", "group_assignments", "grouped_users"]:
+        by_key = {}
+        for r in sorted(M.distinct(M.load(tables, name)), key=lambda r: r["seq"]):
+            if r["key"] is None:
+                continue
+            prior = by_key.get(r["key"])
+            if prior is not None and r["ts"] < prior:
+                expected.append((name, r["key"], r["seq"], r["ts"], prior))
+            by_key[r["key"]] = r["ts"] if prior is None else max(prior, r["ts"])
+    got = rows(jobs.timestamp_regressions(spark, tables), ["log", "key", "seq", "ts", "prior_max_ts"])
+    same(got, expected)
+
+
+def test_split_tombstones_and_amplification(spark, tables):
+    users = M.distinct(M.load(tables, "user_records"))
+    expected = [(r["seq"], r["key"], "delete" if r["value"] is None else "upsert") for r in users]
+    same(rows(jobs.split_tombstones(spark, tables), ["seq", "key", "kind"]), expected)
+    report = {r["stage"]: r for r in jobs.amplification_report(spark, tables).collect()}
+    flat = M.retracting_flat_map(M.load(tables, "user_lists"))
+    assert report["retracting_flat_map"]["records_out"] == len(flat)
+    assert report["retracting_aggregate"]["records_out"] == report["rekey_by_group"]["records_out"]
