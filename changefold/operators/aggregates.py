@@ -38,7 +38,9 @@ def collect_members(live: DataFrame, buckets: SeqBuckets | None = None) -> DataF
     return df.select("group_id", "position", "member_key", "user_id", "name")
 
 
-def rekey_by_group(records: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+def rekey_by_group(
+    records: DataFrame, buckets: SeqBuckets | None = None, group_of=lambda user: user.getField("group")
+) -> DataFrame:
     """Re-key a user log by group: group_id, member_key, seq, pos, kind, user_id, name.
 
     ``records``: key, seq, optional pos, user (null = delete) -- applied
@@ -47,7 +49,8 @@ def rekey_by_group(records: DataFrame, buckets: SeqBuckets | None = None) -> Dat
     deletes the key or names another group (null included); an add (pos 1)
     for the record's group when it has one.  When the input has a ``pos``,
     the output ``pos`` is ``2 * pos + 0 or 1``, so output order follows input
-    order.
+    order.  ``group_of(user)`` selects the new key from a value (default: its
+    ``group`` field); a null key belongs to no group.
     """
     has_pos = "pos" in records.columns
     order = ["seq", "pos"] if has_pos else ["seq"]
@@ -58,8 +61,8 @@ def rekey_by_group(records: DataFrame, buckets: SeqBuckets | None = None) -> Dat
     if has_pos:
         same = same & (F.col("prev.pos") == F.col("pos"))
     df = df.where(F.col("prev").isNull() | ~same)
-    g0 = F.col("prev.user.group")
-    g1 = F.col("user.group")
+    g0 = group_of(F.col("prev.user"))
+    g1 = group_of(F.col("user"))
     retract = F.when(
         g0.isNotNull() & ~g0.eqNullSafe(g1),
         F.struct(
@@ -93,7 +96,7 @@ def rekey_by_group(records: DataFrame, buckets: SeqBuckets | None = None) -> Dat
     )
 
 
-def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None, finish=None) -> DataFrame:
     """Each group's member list after each of its changes: group_id, seq, pos, members.
 
     ``changes``: rows of :func:`rekey_by_group` (``ts`` carried when
@@ -106,7 +109,10 @@ def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None)
     that group (or the group's last change), so each version is copied to
     exactly the lists it belongs to: the rows exploded equal the output size.
     Every change row also starts a span at its own n, which carries the
-    change's seq, pos and ts, so no join back is needed.  The spans are
+    change's seq, pos and ts, so no join back is needed.  ``finish(members)``,
+    when given, turns each member array into the output column ``members``
+    (any aggregate over the live members, e.g. ``F.size``), so no subtractor
+    has to be written.  The spans are
     shuffled by (group, n), so one group with many changes is spread over
     all tasks instead of being collected in one.
     """
@@ -135,13 +141,15 @@ def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None)
     lists = spans.groupBy("group_id", "_n").agg(
         F.collect_list("entry").alias("_entries"), F.max("head").alias("_head")
     )
-    members = F.transform(F.array_sort(F.col("_entries")), lambda e: e.getField("m"))
+    members = F.when(
+        F.size("_entries") > 0, F.transform(F.array_sort(F.col("_entries")), lambda e: e.getField("m"))
+    ).cast(MEMBERS_TYPE)
     return lists.select(
         "group_id",
         F.col("_head.seq").alias("seq"),
         F.col("_head.pos").alias("pos"),
         *[F.col(f"_head.{c}").alias(c) for c in extra],
-        F.when(F.size("_entries") > 0, members).cast(MEMBERS_TYPE).alias("members"),
+        (finish(members) if finish else members).alias("members"),
     )
 
 

@@ -65,6 +65,46 @@ def retracting_flat_map(transitions: DataFrame, carry: list[str] | None = None)
     )
 
 
+def retracting_expand(
+    records: DataFrame,
+    expand,
+    buckets: SeqBuckets | None = None,
+) -> DataFrame:
+    """Generic retracting flat-map: key, value, seq, pos, ts of the records emitted.
+
+    ``records``: key, seq, ts, value -- applied records, value null for a
+    delete.  ``expand(key, value)`` returns an ``array<struct<key, value>>``
+    Column of the child records one parent record produces (a built-in
+    expression, or an array-returning UDF).  Each parent record emits all its
+    children (repeats included), then a delete for each distinct child key
+    its previous record produced that this one does not; a parent delete
+    emits a delete per child its previous record produced.  ``pos`` numbers
+    the rows of one parent record.
+    """
+    out = expand(F.col("key"), F.col("value"))
+    df = records.withColumn("_children", F.when(F.col("value").isNotNull(), out))
+    df = previous_row(df, ["key"], ["seq"], ["seq", "_children"], "_prev", buckets)
+    df = df.where(F.col("_prev").isNull() | (F.col("_prev.seq") != F.col("seq")))
+    value_type = df.schema["_children"].dataType.elementType["value"].dataType
+    prev_keys = F.transform(F.coalesce(F.col("_prev._children"), F.array()), lambda c: c.getField("key"))
+    cur_keys = F.transform(F.coalesce(F.col("_children"), F.array()), lambda c: c.getField("key"))
+
+    def tombstone(k):
+        return F.struct(k.alias("key"), F.lit(None).cast(value_type).alias("value"))
+
+    gone = F.transform(F.array_except(prev_keys, cur_keys), tombstone)
+    cascade = F.transform(prev_keys, tombstone)
+    rows = F.when(F.col("value").isNull(), cascade).otherwise(F.concat(F.col("_children"), gone))
+    return df.select("seq", "ts", F.posexplode(rows).alias("pos", "r")).select(
+        F.col("r.key").alias("key"), F.col("r.value").alias("value"), "seq", F.col("pos").cast("int").alias("pos"), "ts"
+    )
+
+
+def membership_children(group: Column, ids: Column) -> Column:
+    """The expansion of a membership list: one (user, group) child per non-null id."""
+    return F.transform(_non_null(ids), lambda x: F.struct(x.alias("key"), group.alias("value")))
+
+
 def removed_keys(transitions: DataFrame) -> DataFrame:
     """group_id, seq, user_id: distinct stored ids a new list no longer holds."""
     df = transitions.where(F.col("new").isNotNull() & F.col("stored").isNotNull())
