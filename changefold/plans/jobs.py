@@ -393,27 +393,38 @@ def reconcile_tables(spark: SparkSession, d: str) -> DataFrame:
     return RP.reconcile(UG.snapshot(lists, users, b), _log(spark, d, "published_groups"))
 
 
-def publish_group_changes(spark: SparkSession, d: str) -> DataFrame:
-    """Changes that bring the published log up to date, appended to an output log.
+def publish_changes(spark: SparkSession, groups: DataFrame, published: DataFrame, out_log: str) -> DataFrame:
+    """Append to ``out_log`` the changes that bring the published groups up to date.
 
-    The published state is the stored published log plus everything this job
-    appended before; a rerun without new input appends nothing.
+    The published state is ``published`` (a stored group log) plus everything
+    already appended to ``out_log``; only groups whose member list differs are
+    appended, as upserts or deletes, so a rerun without new input appends
+    nothing.  Returns the changes of this run: group_id, change, value.
     """
-    lists, users, b = _lists_users(spark, d)
-    published = _log(spark, d, "published_groups").select("key", "value", "seq", "batch_ts")
-    out = run_folder(spark, "publish_group_changes")
-    changes = RP.group_changes_to_publish(UG.encode_groups(UG.snapshot(lists, users, b)), published)
-    changes = _write_read(spark, changes, f"{out}/changes")
+    cols = ["key", "value", "seq", "batch_ts"]
+    state = published.select(*cols)
+    if LG.path_exists(spark, out_log):
+        state = state.unionByName(spark.read.parquet(out_log).select(*cols))
+    changes = RP.group_changes_to_publish(UG.encode_groups(groups), state)
+    changes = cut_lineage(changes, "group_changes_to_publish")
+    next_seq = state.agg(F.max("seq")).first()[0] or 0
     appended = changes.select(
         F.col("group_id").alias("key"),
         "value",
-        F.lit(0).cast("bigint").alias("seq"),
+        F.lit(next_seq + 1).cast("bigint").alias("seq"),
         F.current_timestamp().alias("batch_ts"),
     )
-    LG.write_log(appended, f"{out}/log")
+    LG.write_log(appended, out_log)
     return changes
 
 
+def publish_group_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Changes that bring the published group log up to date, appended to an output log."""
+    lists, users, b = _lists_users(spark, d)
+    out = run_folder(spark, "publish_group_changes")
+    return publish_changes(spark, UG.snapshot(lists, users, b), _log(spark, d, "published_groups"), f"{out}/log")
+
+
 def group_update_volume(spark: SparkSession, d: str) -> DataFrame:
     """Per group, the updates and member entries the every-change job emits."""
     lists, users, b = _lists_users(spark, d)

@@ -87,6 +87,13 @@ def value_bytes(value: Column) -> Column:
     return F.octet_length(value).cast("bigint")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_log(log: DataFrame, path: str) -> None:
     """Append records, deletes as null values, to an append-only log folder."""
     log.write.mode("append").parquet(path)

@@ -15,15 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changefold.sources.logs import path_exists
 from changefold.sources.text_import import IMPORT_COLUMNS, split_lines
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _load_batch(spark: SparkSession, out_dir: str, files: DataFrame, batch_id: int) -> None:
     lines = files.select(
         F.regexp_extract("path", r"(import/[^/]+/[^/]+)$", 1).alias("file_name"),
@@ -31,7 +26,7 @@ def _load_batch(spark: SparkSession, out_dir: str, files: DataFrame, batch_id: i
     ).select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
     accepted, rejected = split_lines(lines)
     prev = f"{out_dir}/counts/batch_id={batch_id - 1}"
-    if batch_id > 0 and _exists(spark, prev):
+    if batch_id > 0 and path_exists(spark, prev):
         offsets = spark.read.parquet(prev)
     else:
         offsets = spark.createDataFrame([], "topic string, records bigint")

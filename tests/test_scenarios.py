@@ -155,3 +155,17 @@ def test_invalid_list_is_skipped_not_a_delete(spark, bad):
     assert snapshot(spark, folder) == [("grp1", 1, "u1", "A")]
     reasons = [r.reason for r in jobs.validate_input_logs(spark, folder).collect()]
     assert reasons == ["empty" if bad == "" else ("wrong_shape" if bad == "null" else "not_json")]
+
+
+def test_publishing_twice_appends_nothing_the_second_time(spark, small):
+    from changefold.plans import user_groups as UG
+    from changefold.sources.logs import load_table
+
+    lists, users = load_table(spark, small, "user_lists"), load_table(spark, small, "user_records")
+    published = load_table(spark, small, "published_groups")
+    out_log = run_folder(spark, "publish") + "/log"
+    first = jobs.publish_changes(spark, UG.snapshot(lists, users), published, out_log)
+    assert first.count() > 0
+    second = jobs.publish_changes(spark, UG.snapshot(lists, users), published, out_log)
+    assert second.count() == 0
+    assert spark.read.parquet(out_log).count() == first.count()
