@@ -106,6 +106,8 @@ LEFT JOIN groups g ON g.user_key = a.user_key
 
 LATEST_USERS_SQL = _APPLIED + "SELECT key, seq, user_id, name FROM live_users"
 
+MERGED_USERS_SQL = _APPLIED + "SELECT key AS user_key, user_id, name, seq FROM live_users"
+
 USER_VALUE_CHANGES_SQL = _APPLIED + """
 SELECT key, seq, lag(value) OVER (PARTITION BY key ORDER BY seq) AS old_value, value AS new_value FROM uv
 """
