@@ -170,3 +170,16 @@ def test_split_tombstones_and_amplification(spark, tables):
     flat = M.retracting_flat_map(M.load(tables, "user_lists"))
     assert report["retracting_flat_map"]["records_out"] == len(flat)
     assert report["retracting_aggregate"]["records_out"] == report["rekey_by_group"]["records_out"]
+
+
+def test_encoded_sizes_equal_the_encoded_records(spark, tables):
+    from pyspark.sql import functions as F
+
+    from changefold.plans import user_groups as UG
+    from changefold.sources.logs import load_table
+
+    groups = UG.snapshot(load_table(spark, tables, "user_lists"), load_table(spark, tables, "user_records"))
+    encoded = UG.encode_groups(groups).select("group_id", F.octet_length("value").alias("bytes"))
+    sizes = UG.encoded_sizes(groups).join(encoded, "group_id")
+    assert sizes.where(F.col("bytes") != F.col("value_bytes")).count() == 0
+    assert sizes.count() == groups.select("group_id").distinct().count()
