@@ -109,6 +109,7 @@ def compact_log(spark: SparkSession, d: str) -> DataFrame:
 
 
 def drop_redelivered_records(spark: SparkSession, d: str) -> DataFrame:
+    """The four input logs without redelivered copies: log, seq, key, value, ts; nothing else dropped."""
     return AU.drop_redelivered(_logs(spark, d, LG.INPUT_LOGS))
 
 
@@ -124,6 +125,7 @@ def split_tombstones(spark: SparkSession, d: str) -> DataFrame:
 
 
 def count_records(spark: SparkSession, d: str) -> DataFrame:
+    """Records, deletes and distinct records of each of the five logs, as a consumer counts messages."""
     return AU.count_records(_logs(spark, d, LG.ALL_LOGS))
 
 
@@ -131,6 +133,7 @@ def count_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def decode_user_records(spark: SparkSession, d: str) -> DataFrame:
+    """User values decoded once at the source: key, seq, is_delete, valid, user_id, name, group_id."""
     log = LG.distinct_records(_log(spark, d, "user_records").where(F.col("key").isNotNull()))
     df = decode_users(log.select("key", "seq", "value"))
     return df.select(
@@ -145,17 +148,20 @@ def decode_user_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def decode_id_lists_job(spark: SparkSession, d: str) -> DataFrame:
+    """Membership lists decoded once at the source: key, seq, is_delete, valid, ids (nulls and repeats kept)."""
     log = LG.distinct_records(_log(spark, d, "user_lists").where(F.col("key").isNotNull()))
     df = decode_id_lists(log.select("key", "seq", "value"))
     return df.select("key", "seq", "is_delete", F.col("reason").isNull().alias("valid"), "ids")
 
 
 def decode_group_lists_job(spark: SparkSession, d: str) -> DataFrame:
+    """Published group values decoded into member structs: key, seq, is_delete, valid, members."""
     log = LG.distinct_records(_log(spark, d, "published_groups"))
     return decode_group_lists(log.select("key", "seq", "value")).select("key", "seq", "is_delete", "valid", "members")
 
 
 def encode_group_values(spark: SparkSession, d: str) -> DataFrame:
+    """The current groups as the compact JSON text the output log carries: group_id, value."""
     lists, users, b = _lists_users(spark, d)
     return UG.encode_groups(UG.snapshot(lists, users, b))
 
@@ -164,21 +170,25 @@ def encode_group_values(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_by_key(spark: SparkSession, d: str) -> DataFrame:
+    """The current users table: per key the latest applicable record, absent after a delete."""
     live = TB.live_users(valid_users(_log(spark, d, "user_records")))
     return live.select("key", "seq", F.col("user.id").alias("user_id"), F.col("user.name").alias("name"))
 
 
 def table_changes(spark: SparkSession, d: str) -> DataFrame:
+    """The user log as a change stream: each applicable record with the key's previous value text."""
     log = _log(spark, d, "user_records")
     return TB.table_changes(valid_users(log), _buckets(log))
 
 
 def drop_noop_updates(spark: SparkSession, d: str) -> DataFrame:
+    """The user log without records that repeat the key's previous value (repeated deletes included)."""
     log = _log(spark, d, "user_records")
     return TB.drop_noop_updates(log, _buckets(log))
 
 
 def coalesce_updates(spark: SparkSession, d: str) -> DataFrame:
+    """The last record per key and one-second commit interval, deletes kept, as a record cache emits."""
     return TB.coalesce_updates(_log(spark, d, "user_records"), "1 second")
 
 
@@ -188,37 +198,45 @@ def _transitions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def explode_members(spark: SparkSession, d: str) -> DataFrame:
+    """One (group, user) row per non-null element of each applicable membership list."""
     return FM.explode_members(valid_lists(LG.distinct_records(_log(spark, d, "user_lists"))))
 
 
 def retracting_flat_map(spark: SparkSession, d: str) -> DataFrame:
+    """Membership lists expanded into user-to-group records, with deletes for users who left."""
     return FM.retracting_flat_map(_transitions(spark, d))
 
 
 def removed_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Per new membership list, the distinct users the group's previous list held and this one does not."""
     return FM.removed_keys(_transitions(spark, d))
 
 
 def cascade_delete(spark: SparkSession, d: str) -> DataFrame:
+    """Per group delete, one delete for each entry of the list the group had stored."""
     return FM.cascade_delete(_transitions(spark, d))
 
 
 def association_flat_map(spark: SparkSession, d: str) -> DataFrame:
+    """Membership lists as (group, user, present) records: one group never touches another's pairs."""
     return FM.association_flat_map(_transitions(spark, d)).select("group_id", "user_id", "seq", "present")
 
 
 def membership_intervals(spark: SparkSession, d: str) -> DataFrame:
+    """Stretches of input order during which each user held one group, under last-write rules."""
     log = _log(spark, d, "user_lists")
     b = _buckets(log)
     return MB.membership_intervals(UG.flat_rows(log, b), b)
 
 
 def daily_membership_churn(spark: SparkSession, d: str) -> DataFrame:
+    """Per group and UTC day: list records, members added and members removed."""
     log = _log(spark, d, "user_lists")
     return RP.daily_churn(log, _buckets(log))
 
 
 def ordering_hazards(spark: SparkSession, d: str) -> DataFrame:
+    """Users listed by several groups (and partitions), whose group depends on record order."""
     return RP.ordering_hazards(_log(spark, d, "user_lists"))
 
 
@@ -240,21 +258,25 @@ def _grouped(spark: SparkSession, d: str) -> tuple[DataFrame, SeqBuckets | None]
 
 
 def rekey_by_group(spark: SparkSession, d: str) -> DataFrame:
+    """The grouped-users log re-keyed by group: retract from the old group, add to the new."""
     records, b = _grouped(spark, d)
     return AG.rekey_by_group(records.drop("ts"), b)
 
 
 def retracting_aggregate(spark: SparkSession, d: str) -> DataFrame:
+    """Each group's member list after every change of the grouped-users log; null when emptied."""
     records, b = _grouped(spark, d)
     return AG.retracting_aggregate(AG.rekey_by_group(records.drop("ts"), b), b)
 
 
 def empty_group_tombstones(spark: SparkSession, d: str) -> DataFrame:
+    """The changes after which a group loses its last member and must be published as a delete."""
     records, b = _grouped(spark, d)
     return AG.empty_group_tombstones(AG.rekey_by_group(records.drop("ts"), b), b)
 
 
 def collect_members(spark: SparkSession, d: str) -> DataFrame:
+    """The grouped-users table collected into one ordered member list per group."""
     records, b = _grouped(spark, d)
     return AG.collect_members(TB.live_users(records), b)
 
@@ -268,6 +290,7 @@ def _assignments(spark: SparkSession, d: str) -> DataFrame:
 
 
 def table_join(spark: SparkSession, d: str) -> DataFrame:
+    """Current users joined with the current user-to-group mapping: user_key, user_id, name, group_id."""
     users = TB.live_users(valid_users(_log(spark, d, "user_records")))
     groups = TB.latest_by_key(_assignments(spark, d), ["group_id"]).where(F.col("group_id").isNotNull())
     j = JN.table_join(users.select("key", "user"), groups.select("key", "group_id"))
@@ -277,6 +300,7 @@ def table_join(spark: SparkSession, d: str) -> DataFrame:
 
 
 def table_join_changelog(spark: SparkSession, d: str) -> DataFrame:
+    """Change log of the users/mapping join: each record emits while the other side exists."""
     ulog, alog = _log(spark, d, "user_records"), _log(spark, d, "group_assignments")
     users = valid_users(ulog).select("key", "seq", F.lit(0).alias("pos"), "user")
     out = JN.table_join_changelog(users, _assignments(spark, d), _buckets(ulog, alog))
@@ -284,6 +308,7 @@ def table_join_changelog(spark: SparkSession, d: str) -> DataFrame:
 
 
 def foreign_key_join_changelog(spark: SparkSession, d: str) -> DataFrame:
+    """Change log of (group, user) associations joined with users: a user change reaches every association."""
     lists, ulog, b = _lists_users(spark, d)
     assoc = cut_lineage(FM.association_flat_map(FM.list_transitions(valid_lists(lists), b)), "associations")
     users = valid_users(ulog).select("key", "seq", "user")
@@ -302,6 +327,7 @@ def user_groups_snapshot(spark: SparkSession, d: str) -> DataFrame:
 
 
 def user_groups_association(spark: SparkSession, d: str) -> DataFrame:
+    """Association-mode groups (no member lost), with invalid records quarantined and the table written."""
     lists, users, _ = _lists_users(spark, d)
     base = run_folder(spark, "user_groups_association")
     AU.validate_logs({"user_lists": lists, "user_records": users}).write.parquet(f"{base}/quarantine")
@@ -349,16 +375,19 @@ def membership_diff(spark: SparkSession, d: str, s1: int | None = None, s2: int
 
 
 def group_sizes(spark: SparkSession, d: str) -> DataFrame:
+    """Member count per current group."""
     lists, users, b = _lists_users(spark, d)
     return RP.group_sizes(UG.snapshot(lists, users, b))
 
 
 def largest_groups(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The current groups ranked at most ``k`` by member count, ties at the boundary kept."""
     lists, users, b = _lists_users(spark, d)
     return RP.largest_groups(UG.snapshot(lists, users, b), k)
 
 
 def oversized_groups(spark: SparkSession, d: str, max_bytes: int = MESSAGE_LIMIT) -> DataFrame:
+    """Groups whose encoded record would exceed the message size limit, sized without building it."""
     lists, users, b = _lists_users(spark, d)
     return UG.encoded_sizes(UG.snapshot(lists, users, b)).where(F.col("value_bytes") > max_bytes)
 
@@ -369,26 +398,31 @@ def _assignment_and_users(spark: SparkSession, d: str):
 
 
 def ungrouped_users(spark: SparkSession, d: str) -> DataFrame:
+    """Live users that hold no group and so never appear in the output."""
     assignment, users = _assignment_and_users(spark, d)
     return RP.ungrouped_users(users, assignment)
 
 
 def unknown_members(spark: SparkSession, d: str) -> DataFrame:
+    """Assigned ids with no live user record: they wait in the join and never show."""
     assignment, users = _assignment_and_users(spark, d)
     return RP.unknown_members(assignment, users)
 
 
 def lost_members(spark: SparkSession, d: str) -> DataFrame:
+    """Memberships on a group's latest list that last-write rules lose to ordering."""
     lists, users, b = _lists_users(spark, d)
     return RP.lost_members(UG.association(lists, users), UG.snapshot(lists, users, b))
 
 
 def multi_group_users(spark: SparkSession, d: str) -> DataFrame:
+    """Users in several groups in association mode, with the one group last-write rules keep."""
     lists, users, b = _lists_users(spark, d)
     return RP.multi_group_users(UG.association(lists, users), UG.snapshot(lists, users, b))
 
 
 def reconcile_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Members missing from, extra in, or differing in the published group log."""
     lists, users, b = _lists_users(spark, d)
     return RP.reconcile(UG.snapshot(lists, users, b), _log(spark, d, "published_groups"))
 
@@ -432,6 +466,7 @@ def group_update_volume(spark: SparkSession, d: str) -> DataFrame:
 
 
 def partition_order_divergence(spark: SparkSession, d: str) -> DataFrame:
+    """Memberships that change when lists are applied partition by partition instead of in seq order."""
     lists, users, b = _lists_users(spark, d)
     flat = FM.retracting_flat_map(FM.list_transitions(valid_lists(lists), b), carry=["source_partition"])
     live = TB.live_users(valid_users(users))
@@ -478,19 +513,23 @@ def amplification_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def partition_load(spark: SparkSession, d: str) -> DataFrame:
+    """Records, keys and value bytes per source partition of each log, to judge skew."""
     return AU.partition_load(_logs(spark, d, LG.ALL_LOGS))
 
 
 def hot_keys(spark: SparkSession, d: str, threshold: float = 0.01) -> DataFrame:
+    """Keys holding at least ``threshold`` of a log's records."""
     return AU.hot_keys(_logs(spark, d, LG.ALL_LOGS), threshold)
 
 
 def timestamp_regressions(spark: SparkSession, d: str) -> DataFrame:
+    """Records whose timestamp is older than an earlier record of the same key (late records)."""
     logs = _logs(spark, d, LG.INPUT_LOGS)
     return AU.timestamp_regressions(logs, {name: _buckets(log) for name, log in logs.items()})
 
 
 def payload_key_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    """User records whose payload id differs from the record key."""
     users = valid_users(_log(spark, d, "user_records")).where(F.col("user").isNotNull())
     return (
         users.where(~F.col("user.id").eqNullSafe(F.col("key")))
@@ -500,10 +539,12 @@ def payload_key_mismatch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def oversized_records(spark: SparkSession, d: str, max_bytes: int = MESSAGE_LIMIT) -> DataFrame:
+    """Stored list and published records whose value exceeds the message size limit."""
     return AU.oversized_records(_logs(spark, d, ["user_lists", "published_groups"]), max_bytes)
 
 
 def approx_value_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate p50, p90, p99 and the exact maximum of value sizes per log."""
     return AU.value_size_quantiles(_logs(spark, d, LG.ALL_LOGS))
 
 
