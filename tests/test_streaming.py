@@ -91,3 +91,36 @@ def test_redelivered_copies_count_once_and_restart_resumes(spark, base):
         ("g1", 1, "u1", "u1", "A2"),
         ("g2", 1, "u2", "u2", "C"),
     ]
+
+
+def test_member_list_stream_equals_batch(spark, base):
+    from changefold.plans import jobs
+
+    def grouped(uid, name, group):
+        return json.dumps({"id": uid, "name": name, "group": group})
+
+    rows = [
+        [("grouped_users", 1, "u1", grouped("u1", "A", "g1")), ("grouped_users", 2, "u2", grouped("u2", "B", "g1"))],
+        [("grouped_users", 3, "u1", grouped("u1", "A", "g2")), ("grouped_users", 4, "u2", grouped("u2", "B2", "g1"))],
+        [("grouped_users", 5, "u2", grouped("u2", "B2", None)), ("grouped_users", 6, "u1", None)],
+    ]
+    feed = f"{base}/feed"
+    os.makedirs(feed[len("file:"):] if feed.startswith("file:") else feed)
+    write_files(spark, feed, rows)
+    run(SJ.member_lists(spark, feed, f"{base}/out", f"{base}/ckpt", files_per_batch=1))
+    streamed = sorted(
+        (r.group_id, r.seq, r.pos, None if r.members is None else [tuple(m) for m in r.members])
+        for r in spark.read.parquet(f"{base}/out").collect()
+    )
+    tables = run_folder(spark, "stream-batch")
+    flat = [r for batch in rows for r in batch]
+    spark.createDataFrame(
+        [(seq, 0, datetime(2026, 3, 1, 0, 0, seq), key, value) for _log, seq, key, value in flat],
+        "seq bigint, source_partition int, ts timestamp, key string, value string",
+    ).write.parquet(f"{tables}/grouped_users.parquet")
+    batch = sorted(
+        (r.group_id, r.seq, r.pos, None if r.members is None else [tuple(m) for m in r.members])
+        for r in jobs.retracting_aggregate(spark, tables).collect()
+    )
+    assert streamed == batch
+    assert ("g1", 5, 0, None) in streamed
