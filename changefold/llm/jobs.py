@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import quality_rules, secret_scan
+from changefold.llm import quality_rules, secret_scan, sharding, url_filter
+from changefold.llm.columns import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +39,47 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(as_text(base_spans), 256).alias("base_sha256"),
         as_text(F.col("secrets")).alias("spans"),
     )
+
+
+SHARDS = 40
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard and a place in it for every document; copies of a text share a shard where they fit."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.md5(text.cast("binary")).alias("link"),
+    )
+    dealt = sharding.deal(stored(docs, "shard-documents"), SHARDS)
+    return dealt.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow each page by its URL.
+
+    The rules decide first.  The model learns rejected URLs from host names with
+    a known unwanted term, and accepted ones from the others that no rule blocks.
+    """
+    url = F.col("url")
+    pages = _table(spark, tables_dir, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"))
+    pages = pages.withColumn("fit", url_filter.rule_for(F.col("host"), F.col("path")))
+    pages = pages.withColumn("shape", url_filter.shape_of(F.col("host"), F.col("path")))
+    unwanted = F.col("host").rlike("|".join(url_filter.REJECTED_TERMS))
+    blocked = F.coalesce(F.col("fit.verdict") == "block", F.lit(False))
+    labelled = pages.where(unwanted | ~blocked).where("host != ''").select("shape", (~unwanted).alias("accepted"))
+    judged = url_filter.judge(pages, labelled)
+    by_model = F.when(F.col("rejected"), "block").otherwise("allow")
+    return pages.join(judged, "shape", "left").select(
+        "page_id", "host", "path", F.col("fit.name").alias("rule"), F.coalesce("fit.verdict", by_model).alias("verdict"), "score"
+    )
