@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import quality_rules, secret_scan, sharding, url_filter
+from changefold.llm import near_duplicates, quality_rules, secret_scan, sharding, url_filter
 from changefold.llm.columns import stored
 
 
@@ -83,3 +83,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.join(judged, "shape", "left").select(
         "page_id", "host", "path", F.col("fit.name").alias("rule"), F.coalesce("fit.verdict", by_model).alias("verdict"), "score"
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies each document belongs to, with its links to other texts and its copies."""
+    return near_duplicates.classes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
