@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import near_duplicates, quality_rules, secret_scan, sharding, url_filter
+from changefold.llm import decontamination, near_duplicates, quality_rules, secret_scan, sharding, url_filter
 from changefold.llm.columns import stored
 
 
@@ -88,3 +88,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies each document belongs to, with its links to other texts and its copies."""
     return near_duplicates.classes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that repeats a passage of a benchmark item, with the number of words that agree."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    leaked = stored(decontamination.leaked_texts(docs, _table(spark, tables_dir, "benchmark")), "benchmark-leaks")
+    keyed = docs.select("doc_id", near_duplicates.text_key(F.col("text")).alias("text_key"))
+    return keyed.join(leaked, "text_key").select("doc_id", "item_id", "n_words")
