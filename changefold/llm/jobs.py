@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import decontamination, near_duplicates, quality_rules, secret_scan, sharding, url_filter
+from changefold.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan, sharding, url_filter
 from changefold.llm.columns import stored
 
 
@@ -96,3 +98,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaked = stored(decontamination.leaked_texts(docs, _table(spark, tables_dir, "benchmark")), "benchmark-leaks")
     keyed = docs.select("doc_id", near_duplicates.text_key(F.col("text")).alias("text_key"))
     return keyed.join(leaked, "text_key").select("doc_id", "item_id", "n_words")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in sequences of 1024 tokens."""
+    return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    """The tokenizer definition in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
