@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan, sharding, url_filter
+from changefold.llm import decontamination, near_duplicates, packing, quality_model, quality_rules, secret_scan, sharding, url_filter
 from changefold.llm.columns import stored
 
 
@@ -108,3 +108,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_file() -> str:
     """The tokenizer definition in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a network fitted on the labelled ones not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    network = quality_model.train(docs, _table(spark, tables_dir, "labels"))
+    return quality_model.score(docs, network).select(
+        "doc_id",
+        quality_model.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
