@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import decontamination, near_duplicates, packing, quality_model, quality_rules, secret_scan, sharding, url_filter
+from changefold.llm import decontamination, main_text, near_duplicates, packing, quality_model, quality_rules, secret_scan, sharding, url_filter
 from changefold.llm.columns import stored
 
 
@@ -120,3 +120,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def main_texts_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without menus, notices, adverts, comments and markup."""
+    return main_text.main_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

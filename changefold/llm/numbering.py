@@ -9,21 +9,23 @@ ROWS_PER_BUCKET = 50_000
 
 
 def buckets_for(rows: int) -> int:
-    """How many hash buckets keep a bucket near ``ROWS_PER_BUCKET`` rows, were all rows in one group."""
+    """How many buckets keep each near ``ROWS_PER_BUCKET`` rows, were all rows in one group."""
     return rows // ROWS_PER_BUCKET + 1
 
 
-def numbered(df: DataFrame, group: str, order: list[str], name: str, buckets: int, first: Column | None = None) -> DataFrame:
+def hashed(columns: list[str], buckets: int) -> Column:
+    """A bucket from 0 to ``buckets`` - 1 by the hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def numbered(df: DataFrame, group: str, order: list[str], name: str, bucket: Column) -> DataFrame:
     """``df`` with a long column ``name`` counting the rows of each ``group`` from 0 without gaps.
 
-    Rows are numbered inside hash buckets of the ``order`` columns, and each
-    bucket starts where the one before it ended, so no task holds a whole group.
-    ``first`` (0 or 1) splits a group: rows with 1 are numbered before those with 0.
-    ``order`` must tell apart any two rows that differ.  ``df`` is read twice;
-    give a stored table.
+    Rows are numbered by ``bucket``, then by ``order``.  Each bucket starts where
+    the one before it ended, so no task holds a whole group.  ``order`` must tell
+    apart any two rows that differ.  ``df`` is read twice; give a stored table.
     """
-    leading = F.lit(0) if first is None else F.when(first == 1, 0).otherwise(1)
-    dealt = df.withColumn("_bucket", leading * buckets + F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    dealt = df.withColumn("_bucket", bucket)
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy(group, "_bucket")

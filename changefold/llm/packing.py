@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from changefold import workspace
 from changefold.llm.columns import stored
-from changefold.llm.numbering import buckets_for, numbered
+from changefold.llm.numbering import buckets_for, hashed, numbered
 from changefold.llm.tokens import Encoder
 
 SEQUENCE = 1024
@@ -135,7 +135,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE, with_ids: b
     places, _ = plan(counts, size)
     table = spark.createDataFrame(places, "of_length long, first long, last long, each long, sequence long, from_offset long")
     order = ["doc_id", "piece", "start", "ids_crc32"]
-    nth = numbered(pieces, "length", order, "nth", buckets_for(sum(counts.values())))
+    nth = numbered(pieces, "length", order, "nth", hashed(order, buckets_for(sum(counts.values()))))
     turn = F.col("nth") - F.col("first")
     return nth.join(
         F.broadcast(table),  # a few places for each length

@@ -15,7 +15,7 @@ once more than needed; the index never hides a match.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,11 +156,11 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     found = with_candidates(docs, rules, tried)
     text = F.col("text")
     for rule in rules:
-        text = bind(text, lambda t, rule=rule: _redacted(t, rule, F.col(tried)))
+        text = bind(text, partial(_redacted, rule, F.col(tried)))
     return found.withColumn("text", text).select(docs.columns)
 
 
-def _redacted(text: Column, rule: Rule, tried: Column) -> Column:
+def _redacted(rule: Rule, tried: Column, text: Column) -> Column:
     def rebuilt(matches: Column, gaps: Column) -> Column:
         pieces = F.transform(
             gaps,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.llm.columns import stored
-from changefold.llm.numbering import buckets_for, numbered
+from changefold.llm.numbering import buckets_for, hashed, numbered
 
 ROUNDS = 4
 
@@ -89,7 +89,9 @@ def deal(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     )
 
     buckets = buckets_for(rows)
-    ranked = stored(numbered(placed, "shard", columns, "slot", buckets, first=F.col("is_linked")), "shard-ranks")
+    spread = hashed(columns, buckets)
+    linked_first = F.when(F.col("is_linked") == 1, spread).otherwise(spread + buckets)
+    ranked = stored(numbered(placed, "shard", columns, "slot", linked_first), "shard-ranks")
     # Places still free, as ranges of one sequence that the rows beyond a quota are counted along.
     taken = ranked.groupBy("shard").agg(F.count("*").alias("taken"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +106,7 @@ def deal(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     stay = with_quota.where("slot < quota").select(*columns, "shard", "slot")
     over = stored(with_quota.where("slot >= quota").select(*columns, F.lit(0).alias("all")), "shard-overflow")
     moved = (
-        numbered(over, "all", columns, "place", buckets)
+        numbered(over, "all", columns, "place", spread)
         .join(F.broadcast(free), (F.col("place") >= F.col("from_place")) & (F.col("place") < F.col("from_place") + F.col("places")))
         .select(*columns, "shard", (F.col("taken") + F.col("place") - F.col("from_place")).alias("slot"))
     )

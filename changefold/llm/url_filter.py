@@ -134,17 +134,16 @@ def threshold(scored: DataFrame) -> float:
     """The score that best separates held-out labelled shapes (most even share of right verdicts).
 
     Scores are counted in steps of 0.01, so a few hundred rows are compared.
-    Without labels of both kinds nothing is rejected.
+    Without labels of both kinds it is 0: the model that fits better decides.
     """
     steps = scored.groupBy(F.round("score", 2).alias("step")).agg(
         F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")
     )
     upto, every = Window.orderBy("step"), Window.partitionBy()
-    share = F.sum("accepted").over(upto) / F.sum("accepted").over(every) - F.sum("rejected").over(upto) / F.sum(
-        "rejected"
-    ).over(every)
+    passed = {k: F.try_divide(F.sum(k).over(upto), F.sum(k).over(every)) for k in ("accepted", "rejected")}
+    share = passed["accepted"] - passed["rejected"]
     best = steps.select("step", share.alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "step").head()
-    return float("inf") if best is None else best["step"] + 0.005
+    return 0.0 if best is None else best["step"] + 0.005
 
 
 def judge(urls: DataFrame, labelled: DataFrame) -> DataFrame:
