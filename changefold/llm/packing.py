@@ -8,22 +8,24 @@ What is available is a count for each length, at most as many as a sequence has
 tokens, so the plan is made from a small table however many documents there
 are.  A combination is used as often as the counts allow before the next one is
 sought.  Pieces then find their places by their number among those of their
-length.
+length: each task numbers its own as it writes them, and the tasks' counts say
+where its numbers start.  Token ids are therefore never shuffled for the plan.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold import workspace
 from changefold.llm.columns import stored
-from changefold.llm.numbering import buckets_for, hashed, numbered
 from changefold.llm.tokens import Encoder
 
 SEQUENCE = 1024
@@ -91,6 +93,7 @@ def plan(counts: dict[int, int], size: int = SEQUENCE) -> tuple[list[tuple[int,
 def _pieces(definition, size: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(definition.value), END_OF_DOCUMENT.to_bytes(4, "little")
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, columns = [], [[] for _ in range(6)]
             for row, text in enumerate(batch.column("text").to_pylist()):
@@ -101,13 +104,15 @@ def _pieces(definition, size: int, with_ids: bool):
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     own = ids[4 * a : 4 * b]
                     rows.append(row)
-                    for column, value in zip(columns, (piece, a, b - a, zlib.crc32(own), own), strict=False):
+                    for column, value in zip(columns, (piece, a, b - a, zlib.crc32(own), seen[b - a], own), strict=True):
                         column.append(value)
+                    seen[b - a] += 1
             made = [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(columns[0], pa.int32())]
-            made += [pa.array(c, pa.int64()) for c in columns[1:4]]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            made += [pa.array(c, pa.int64()) for c in columns[1:5]]
+            made.append(pa.array([task] * len(rows), pa.int32()))
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth_in_task", "task"]
             if with_ids:
-                flat = np.frombuffer(b"".join(columns[4]), "<i4")
+                flat = np.frombuffer(b"".join(columns[5]), "<i4")
                 made.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32), flat))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(made, names)
@@ -127,21 +132,26 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE, with_ids: b
     workspace.ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, nth_in_task long, task int"
     pieces = stored(
-        docs.select("doc_id", "text").mapInArrow(_pieces(definition, size, with_ids), schema), "token-pieces"
+        docs.select("doc_id", "text").mapInArrow(
+            _pieces(definition, size, with_ids), schema + ", ids array<int>" * with_ids
+        ),
+        "token-pieces",
     )
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
-    places, _ = plan(counts, size)
+    per_task = stored(pieces.groupBy("length", "task").count(), "piece-counts")
+    totals = per_task.groupBy("length").agg(F.sum("count").alias("count")).collect()  # at most ``size`` rows
+    places, _ = plan({r["length"]: r["count"] for r in totals}, size)
     table = spark.createDataFrame(places, "of_length long, first long, last long, each long, sequence long, from_offset long")
-    order = ["doc_id", "piece", "start", "ids_crc32"]
-    nth = numbered(pieces, "length", order, "nth", hashed(order, buckets_for(sum(counts.values()))))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_task.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("from_nth"))
+    nth = pieces.join(starts, ["length", "task"]).withColumn("nth", F.col("from_nth") + F.col("nth_in_task"))
     turn = F.col("nth") - F.col("first")
     return nth.join(
         F.broadcast(table),  # a few places for each length
         (F.col("length") == F.col("of_length")) & F.col("nth").between(F.col("first"), F.col("last")),
     ).select(
-        *pieces.columns,
+        *(c for c in pieces.columns if c not in ("nth_in_task", "task")),
         (F.col("sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
         (F.col("from_offset") + turn % F.col("each") * F.col("length")).alias("offset"),
     )
