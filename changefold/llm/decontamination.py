@@ -35,7 +35,8 @@ SPAN = max(map(len, MASKS))
 LEAST_WORDS = 10
 LEAST_SHARE = 0.7
 
-#: The filter has some 64 bits for each hash, within these bounds (as powers of two).
+#: The filter has some 512 bits for each hash, within these bounds (as powers of two).
+BITS_PER_HASH = 512
 FILTER_BITS = (20, 29)
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,12 +76,12 @@ _HITS = pa.list_(pa.struct([("at", pa.int32()), ("hash", pa.int64())]))
 
 
 def _filter(items: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit set for each of the items' hashes, and the number of bits as a power of two."""
+    """Two bits set for each of the items' hashes, by its first and its last bits, and the size as a power of two."""
     count = items.agg(F.sum(F.size("hits"))).head()[0] or 0
-    bits = min(max(int(count * 64).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
-    place = F.explode(F.transform("hits.hash", lambda h: F.shiftrightunsigned(h, 64 - bits))).alias("place")
+    bits = min(max(int(count * BITS_PER_HASH).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    places = F.transform("hits.hash", lambda h: F.array(F.shiftrightunsigned(h, 64 - bits), h.bitwiseAND((1 << bits) - 1)))
     words = (
-        items.select(place)
+        items.select(F.explode(F.flatten(places)).alias("place"))
         .groupBy(F.shiftright("place", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("set"))
         .toArrow()
@@ -90,6 +91,10 @@ def _filter(items: DataFrame) -> tuple[np.ndarray, int]:
     return table.view(np.uint64), bits
 
 
+def _is_set(table: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _regions_with(shared, bits: int, reach: int):
     """Around every hit, the words within ``reach``; overlapping surroundings become one region."""
 
@@ -101,8 +106,8 @@ def _regions_with(shared, bits: int, reach: int):
                 words, starts = word_hashes(batch.column("text"))
                 at, hashes = [], []
                 for number, found in enumerate(_masked(words)):
-                    place = found >> np.uint64(64 - bits)
-                    hit = np.flatnonzero((table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
+                    hit = np.flatnonzero(_is_set(table, found >> np.uint64(64 - bits)))
+                    hit = hit[_is_set(table, found[hit] & np.uint64((1 << bits) - 1))]
                     row = np.searchsorted(starts, hit, "right")
                     hit = hit[hit + len(MASKS[number]) <= starts[row]]  # not across two texts
                     at.append(hit)
