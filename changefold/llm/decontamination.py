@@ -113,6 +113,8 @@ def _regions_with(shared, bits: int, reach: int):
                     at.append(hit)
                     hashes.append(found[hit])
                 at, hashes = np.concatenate(at), np.concatenate(hashes).view(np.int64)
+                if not len(at):
+                    continue
                 order = np.argsort(at, kind="stable")
                 at, hashes = at[order], hashes[order]
                 row = np.searchsorted(starts, at, "right") - 1
@@ -126,8 +128,7 @@ def _regions_with(shared, bits: int, reach: int):
                     rows["start"].append(int(first - starts[row[a]]))
                     rows["words"].append(words[first:last].view(np.int64))
                     rows["hits"].append([{"at": p, "hash": h} for p, h in zip((at[a:b] - first).tolist(), hashes[a:b].tolist(), strict=True)])
-                if len(new):
-                    yield pa.RecordBatch.from_pydict(rows, _REGION)
+                yield pa.RecordBatch.from_pydict(rows, _REGION)
 
     return run
 
