@@ -36,10 +36,21 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+# A VARIANT holds 128 MiB at most and can be larger than its text.  Longer lists are decoded element by element.
+LARGE_BYTES = 32 * 1024 * 1024
+
+# Field name that closes the object a large list is wrapped in.
+_END = "end of value"
+
+
 def _second_is_true(parsed: Column) -> Column:
-    return F.coalesce(F.try_variant_get(parsed, "$[1]", "boolean"), F.lit(False)) & F.try_variant_get(
-        parsed, "$[2]", "variant"
-    ).isNull()
+    """Whether the second of exactly two elements is the literal ``true``, not text or a number read as true."""
+    return let(
+        F.try_variant_get(parsed, "$[1]", "variant"),
+        lambda second: F.coalesce(F.schema_of_variant(second) == "BOOLEAN", F.lit(False))
+        & F.try_variant_get(second, "$", "boolean")
+        & F.try_variant_get(parsed, "$[2]", "variant").isNull(),
+    )
 
 
 def _single_document(value: Column) -> Column:
@@ -70,6 +81,36 @@ def json_document(value: Column) -> Column:
     )
 
 
+def is_large(value: Column, large_bytes: int = LARGE_BYTES) -> Column:
+    """Whether a value is too long to be parsed as one VARIANT."""
+    return F.octet_length(value) > large_bytes
+
+
+def large_list(value: Column) -> Column:
+    """``struct<items array<variant>, end boolean>`` of a list of any length, each element parsed on its own.
+
+    The value is wrapped as the first field of an object.  ``end`` is null when
+    it is not one JSON document; ``items`` is null when it is not an array.
+    """
+    wrapped = F.concat(F.lit('{"items":'), value, F.lit(f',"{_END}":true}}'))
+    parsed = F.from_json(wrapped, f"items array<variant>, `{_END}` boolean", {"allowSingleQuotes": "false"})
+    ambiguous = F.raise_error(F.lit(f"a large list contains the text '{_END}'")).cast("boolean")
+    return let(
+        parsed,
+        lambda p: F.struct(
+            p["items"].alias("items"), F.when(F.instr(value, _END) > 0, ambiguous).otherwise(p[_END]).alias("end")
+        ),
+    )
+
+
+def large_id_list_reason(parsed: Column) -> Column:
+    """Why a list read by :func:`large_list` is no id list, or null when it is one."""
+    return (
+        F.when(parsed["end"].isNull(), F.lit("not_json"))
+        .when(parsed["items"].isNull() | ~F.forall(parsed["items"], _is_string_or_null), F.lit("wrong_shape"))
+    )
+
+
 def _is_string_or_null(v: Column) -> Column:
     return F.is_variant_null(v) | (F.schema_of_variant(v) == F.lit("STRING"))
 
@@ -97,7 +138,11 @@ def id_list_shape_ok(doc: Column) -> Column:
 
 def group_list_ok(doc: Column) -> Column:
     """True when ``doc`` is an array of user objects with known fields only."""
-    elements = F.try_variant_get(doc, "$", "array<variant>")
+    return user_objects(F.try_variant_get(doc, "$", "array<variant>"))
+
+
+def user_objects(elements: Column) -> Column:
+    """True when all elements of a VARIANT array are user objects with known fields only."""
 
     def element_ok(e: Column) -> Column:
         fields = _object_fields(e)
@@ -117,6 +162,7 @@ def user_value_reason(value: Column, doc: Column | None = None) -> Column:
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.lit("empty"))
+        .when(doc.isNull() & is_large(value), F.raise_error(F.lit("a user record is too large to decode")).cast("string"))
         .when(doc.isNull(), F.lit("not_json"))
         .when(~user_shape_ok(doc), F.lit("wrong_shape"))
         .when(~user_fields_known(doc), F.lit("unknown_field"))
@@ -126,7 +172,9 @@ def user_value_reason(value: Column, doc: Column | None = None) -> Column:
 def id_list_reason(value: Column, doc: Column | None = None) -> Column:
     """Why a non-null membership-list value cannot be applied, or null."""
     if doc is None:
-        return let(json_document(value), lambda d: id_list_reason(value, d))
+        return F.when(is_large(value), let(large_list(value), large_id_list_reason)).otherwise(
+            let(json_document(value), lambda d: id_list_reason(value, d))
+        )
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.lit("empty"))

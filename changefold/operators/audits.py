@@ -162,6 +162,14 @@ def validate_logs(logs: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def checked_logs(logs: dict[str, DataFrame]) -> DataFrame:
+    """All records of the logs, whole, with ``log`` and the ``reason`` a job cannot apply them (null when it can)."""
+    columns = ["seq", "source_partition", "ts", "key", "value"]
+    return _union(
+        [with_reason(name, df.select(*columns)).select(F.lit(name).alias("log"), *columns, "reason") for name, df in logs.items()]
+    )
+
+
 def drop_redelivered(logs: dict[str, DataFrame]) -> DataFrame:
     """log, seq, key, value, ts: one row per distinct record of each log."""
     return _union(

@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from changefold.functions import json_codec as J
 
 
-def _decoded(log: DataFrame, decode) -> DataFrame:
+def _decoded(log: DataFrame, decode, decode_large=None, large_bytes: int = J.LARGE_BYTES) -> DataFrame:
     """Add the fields of ``decode(value, doc)`` (a struct) with the document parsed once.
 
+    Lists of more than ``large_bytes`` go through ``decode_large(parsed)``.
+
     The struct comes out of a one-row generator, so a later filter on its
     fields stays above it instead of being pushed down and re-parsing.
     """
     body = J.let(J.json_document(F.col("value")), lambda d: decode(F.col("value"), d))
+    if decode_large is not None:
+        large = J.let(J.large_list(F.col("value")), decode_large)
+        body = F.when(J.is_large(F.col("value"), large_bytes), large).otherwise(body)
     return log.select("*", F.inline(F.array(body)))
 
 
@@ -43,7 +48,7 @@ def decode_users(log: DataFrame, out: str = "user") -> DataFrame:
     return _decoded(log, decode)
 
 
-def decode_id_lists(log: DataFrame, out: str = "ids") -> DataFrame:
+def decode_id_lists(log: DataFrame, out: str = "ids", large_bytes: int = J.LARGE_BYTES) -> DataFrame:
     """Add ``is_delete``, ``reason`` and ``out`` (array of ids, nulls kept) to a list log."""
 
     def decode(value, d):
@@ -54,10 +59,15 @@ def decode_id_lists(log: DataFrame, out: str = "ids") -> DataFrame:
             F.when(value.isNotNull() & reason.isNull(), J.id_array(d)).alias(out),
         )
 
-    return _decoded(log, decode)
+    def decode_large(parsed):
+        reason = J.large_id_list_reason(parsed)
+        ids = F.transform(parsed["items"], lambda v: F.variant_get(v, "$", "string"))
+        return F.struct(F.lit(False).alias("is_delete"), reason.alias("reason"), F.when(reason.isNull(), ids).alias(out))
+
+    return _decoded(log, decode, decode_large, large_bytes)
 
 
-def decode_group_lists(log: DataFrame, out: str = "members") -> DataFrame:
+def decode_group_lists(log: DataFrame, out: str = "members", large_bytes: int = J.LARGE_BYTES) -> DataFrame:
     """Add ``is_delete``, ``valid`` and ``out`` (array of user structs) to a group log."""
 
     def decode(value, d):
@@ -68,7 +78,12 @@ def decode_group_lists(log: DataFrame, out: str = "members") -> DataFrame:
             F.when(ok, J.members_array(d)).alias(out),
         )
 
-    return _decoded(log, decode)
+    def decode_large(parsed):
+        ok = F.coalesce(parsed["end"] & J.user_objects(parsed["items"]), F.lit(False))
+        members = F.transform(parsed["items"], J.user_struct)
+        return F.struct(F.lit(False).alias("is_delete"), ok.alias("valid"), F.when(ok, members).alias(out))
+
+    return _decoded(log, decode, decode_large, large_bytes)
 
 
 def valid_users(log: DataFrame) -> DataFrame:

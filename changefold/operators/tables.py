@@ -5,7 +5,7 @@
 * :func:`table_changes` -- each record with the key's previous value beside it;
 * :func:`drop_noop_updates` -- drop records that repeat the previous value;
 * :func:`coalesce_updates` -- last record per key and commit interval;
-* :func:`split_tombstones` -- deletes and upserts apart.
+* :func:`tombstone_kinds` -- deletes and upserts apart.
 
 The per-key "latest" steps are aggregates (``max_by`` over ``seq``), which Spark
 combines map-side before the shuffle, so a hot key costs one partial row per
@@ -85,12 +85,6 @@ def coalesce_updates(log: DataFrame, interval: str = "1 second") -> DataFrame:
     return latest.select("key", "window_start", F.col("_last.seq").alias("seq"), F.col("_last.value").alias("value"))
 
 
-def split_tombstones(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(upserts, deletes) of a log: only a null value makes a delete."""
-    return log.where(F.col("value").isNotNull()), log.where(F.col("value").isNull())
-
-
 def tombstone_kinds(log: DataFrame) -> DataFrame:
-    """seq, key, kind ('delete' for a null value, else 'upsert'), for writing both at once."""
-    kind = F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("upsert"))
-    return log.select("seq", "key", kind.alias("kind"))
+    """The log with ``kind``: 'delete' for a null value, else 'upsert', for writing both at once."""
+    return log.withColumn("kind", F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("upsert")))

@@ -114,11 +114,11 @@ def drop_redelivered_records(spark: SparkSession, d: str) -> DataFrame:
 
 
 def split_tombstones(spark: SparkSession, d: str) -> DataFrame:
-    """Write deletes and upserts of the user log as two outputs in one pass: seq, key, kind.
+    """Write deletes and upserts of the user log as two outputs in one pass; returns seq, key, kind.
 
-    The outputs are the folders ``kind=upsert`` and ``kind=delete``.
+    The outputs are the folders ``kind=upsert`` and ``kind=delete``, each with whole records.
     """
-    log = LG.distinct_records(_log(spark, d, "user_records")).select("seq", "key", "value")
+    log = LG.distinct_records(_log(spark, d, "user_records"))
     base = run_folder(spark, "split_tombstones")
     TB.tombstone_kinds(log).write.partitionBy("kind").parquet(base)
     return spark.read.parquet(base).select("seq", "key", "kind")
@@ -241,11 +241,11 @@ def ordering_hazards(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_members(spark: SparkSession, d: str) -> DataFrame:
-    """group_id, approx_members: HyperLogLog++ estimate of distinct ids ever listed."""
+    """group_id, approx_members: estimate of distinct ids ever listed, from a HyperLogLog sketch of 2^14 registers."""
     lists = valid_lists(_log(spark, d, "user_lists"))
     ids = lists.select("key", F.explode_outer("ids").alias("user_id"))
     return ids.groupBy(F.col("key").alias("group_id")).agg(
-        F.approx_count_distinct("user_id", 0.01).cast("double").alias("approx_members")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)), F.lit(0)).cast("double").alias("approx_members")
     )
 
 
@@ -427,13 +427,19 @@ def reconcile_tables(spark: SparkSession, d: str) -> DataFrame:
     return RP.reconcile(UG.snapshot(lists, users, b), _log(spark, d, "published_groups"))
 
 
+# Partitions of a group-keyed log.
+PUBLISHED_PARTITIONS = 12
+
+
 def publish_changes(spark: SparkSession, groups: DataFrame, published: DataFrame, out_log: str) -> DataFrame:
     """Append to ``out_log`` the changes that bring the published groups up to date.
 
     The published state is ``published`` (a stored group log) plus everything
     already appended to ``out_log``; only groups whose member list differs are
     appended, as upserts or deletes, so a rerun without new input appends
-    nothing.  Returns the changes of this run: group_id, change, value.
+    nothing.  Every change is a full log record with its own ``seq``, so the
+    output reads back as a keyed log.  Returns the changes of this run:
+    group_id, change, value.
     """
     cols = ["key", "value", "seq", "batch_ts"]
     state = published.select(*cols)
@@ -443,20 +449,22 @@ def publish_changes(spark: SparkSession, groups: DataFrame, published: DataFrame
     changes = cut_lineage(changes, "group_changes_to_publish")
     next_seq = state.agg(F.max("seq")).first()[0] or 0
     appended = changes.select(
+        (F.lit(next_seq + 1) + F.monotonically_increasing_id()).alias("seq"),
+        F.pmod(F.xxhash64("group_id"), F.lit(PUBLISHED_PARTITIONS)).cast("int").alias("source_partition"),
+        F.current_timestamp().alias("ts"),
         F.col("group_id").alias("key"),
         "value",
-        F.lit(next_seq + 1).cast("bigint").alias("seq"),
         F.current_timestamp().alias("batch_ts"),
     )
     LG.write_log(appended, out_log)
     return changes
 
 
-def publish_group_changes(spark: SparkSession, d: str) -> DataFrame:
-    """Changes that bring the published group log up to date, appended to an output log."""
+def publish_group_changes(spark: SparkSession, d: str, out_log: str | None = None) -> DataFrame:
+    """Changes that bring the published group log up to date, appended to ``out_log`` (by default a new log)."""
     lists, users, b = _lists_users(spark, d)
-    out = run_folder(spark, "publish_group_changes")
-    return publish_changes(spark, UG.snapshot(lists, users, b), _log(spark, d, "published_groups"), f"{out}/log")
+    out_log = out_log or run_folder(spark, "publish_group_changes") + "/log"
+    return publish_changes(spark, UG.snapshot(lists, users, b), _log(spark, d, "published_groups"), out_log)
 
 
 def group_update_volume(spark: SparkSession, d: str) -> DataFrame:
@@ -549,10 +557,15 @@ def approx_value_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_input_logs(spark: SparkSession, d: str) -> DataFrame:
-    """Quarantine invalid records with a reason; write the quarantine and counts."""
-    quarantine = AU.validate_logs(_logs(spark, d, LG.INPUT_LOGS))
+    """Sort the input logs into valid records and a quarantine with reasons; count the latter by log and reason.
+
+    Both outputs hold whole records, the valid ones as they came, redelivered copies included.
+    """
     base = run_folder(spark, "validate_input_logs")
-    q = _write_read(spark, quarantine, f"{base}/quarantine")
+    checked = AU.checked_logs(_logs(spark, d, LG.INPUT_LOGS)).withColumn("valid", F.col("reason").isNull())
+    checked.write.partitionBy("valid").parquet(f"{base}/records")
+    quarantine = spark.read.parquet(f"{base}/records").where("not valid").dropDuplicates(["log", "seq"])
+    q = _write_read(spark, quarantine.drop("valid"), f"{base}/quarantine")
     q.groupBy("log", "reason").agg(F.count(F.lit(1)).alias("records")).write.parquet(f"{base}/counts")
-    return q
+    return q.select("log", "seq", "key", "reason")
 

@@ -99,7 +99,13 @@ def reconcile(groups: DataFrame, published_log: DataFrame) -> DataFrame:
             F.min("name").alias(f"{side}_name"),
         )
 
-    j = names(expected, "expected").join(names(actual, "actual"), ["group_id", "user_id"], "full_outer")
+    # Ids may be null on either side, and a null id is the same member on both.
+    here, there = names(expected, "expected").alias("e"), names(actual, "actual").alias("a")
+    same = F.col("e.group_id").eqNullSafe(F.col("a.group_id")) & F.col("e.user_id").eqNullSafe(F.col("a.user_id"))
+    j = here.join(there, same, "full_outer").select(
+        *(F.coalesce(f"e.{c}", f"a.{c}").alias(c) for c in ("group_id", "user_id")),
+        "_expected_set", "_actual_set", "expected_name", "actual_name",
+    )
     status = (
         F.when(F.col("_actual_set").isNull(), F.lit("missing"))
         .when(F.col("_expected_set").isNull(), F.lit("extra"))

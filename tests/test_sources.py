@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from changefold.functions import json_codec as J
+from changefold.operators import records
+from changefold.plans import jobs, reports
 from changefold.sources import logs as LG
 from changefold.workspace import run_folder
 
@@ -46,6 +48,9 @@ CASES = [
     ("[ ]", "wrong_shape", None),
     ('["a",1]', "wrong_shape", "wrong_shape"),
     ('  ["a"]  trailing', "not_json", "not_json"),
+    ('["a"],1]', "not_json", "not_json"),
+    ('["a"],"yes"]', "not_json", "not_json"),
+    ('{"id":"a"},1]', "not_json", "not_json"),
     ('[\n "a",\n "b"\n]', "wrong_shape", None),
 ]
 
@@ -67,3 +72,43 @@ def test_decoding_keeps_text_and_encoding_is_compact(spark):
         J.encode_members(F.array(J.let(J.json_document(F.col("value")), J.user_struct))).alias("e")
     ).first().e
     assert encoded == '[{"id":" u1 ","name":"Mäx | \\"Q\\"\\n","group":"g"}]'
+
+
+def test_large_lists_decode_like_small_ones(spark):
+    # Made-up values, each also taken through the way of large lists.
+    values = [(v,) for v, _u, reason in CASES if v and reason != "empty"]
+    log = spark.createDataFrame(values, "value string")
+    small = records.decode_id_lists(log).select("value", "ids", "reason").collect()
+    large = records.decode_id_lists(log, large_bytes=0).select("value", "ids", "reason").collect()
+    assert small == large
+    groups = [('[{"id":"a","name":null},{"id":"b","group":"g"}]',), ('[{"id":1}]',), ("[]",), ('{"id":"a"}',), ("[null]",)]
+    log = spark.createDataFrame(groups, "value string")
+    small = records.decode_group_lists(log).collect()
+    assert small == records.decode_group_lists(log, large_bytes=0).collect()
+
+
+def test_published_changes_read_back_and_a_rerun_appends_nothing(spark, small):
+    out = run_folder(spark, "published") + "/log"
+    changes = jobs.publish_group_changes(spark, small, out).collect()
+    log = LG.load_log(spark, out)
+    assert len(changes) == log.count() == LG.distinct_records(log).count() > 0
+    assert {(r.key, r.value) for r in log.collect()} == {(r.group_id, r.value) for r in changes}
+    assert jobs.publish_group_changes(spark, small, out).count() == 0
+    assert LG.load_log(spark, out).count() == len(changes)
+
+
+def test_distinct_member_estimates_are_close(spark, small):
+    lists = records.valid_lists(LG.load_table(spark, small, "user_lists"))
+    exact = lists.select("key", F.explode_outer("ids").alias("i")).groupBy("key").agg(F.count_distinct("i").alias("n")).collect()
+    got = {r.group_id: r.approx_members for r in jobs.approx_distinct_members(spark, small).collect()}
+    assert len(got) == len(exact)
+    assert all(abs(got[r.key] - r.n) <= 0.05 * r.n for r in exact)
+
+
+def test_a_null_member_id_is_the_same_on_both_sides(spark):
+    # A made-up group with one member without an id.
+    groups = spark.createDataFrame([("g", None, "A")], "group_id string, user_id string, name string")
+    published = spark.createDataFrame(
+        [("g", '[{"id":null,"name":"A","group":"g"}]', 1)], "key string, value string, seq long"
+    ).withColumn("batch_ts", F.current_timestamp())
+    assert reports.reconcile(groups, published).count() == 0
