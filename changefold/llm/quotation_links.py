@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.llm.columns import bind, stored
-from changefold.llm.components import components
 from changefold.llm.numbering import ROWS_PER_BUCKET, numbered
 
 QUOTE_MARKS = r"^[ \t]*((?:>[ \t]?)+)"
@@ -78,6 +77,25 @@ def _latest_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
     return here.join(earlier, ["passage", "range"]).select("message_id", "size", F.coalesce("here", "earlier").alias("reply_to"))
 
 
+def _first_messages(replies: DataFrame) -> DataFrame:
+    """``(message_id, conversation_id)``: where each message's chain of replies began.
+
+    Every round replaces a message's reference by that message's own reference,
+    so the distance covered doubles and a long chain takes few rounds.
+    """
+    up = replies.select("message_id", F.col("reply_to").alias("up"))
+    while True:
+        further = up.select(F.col("message_id").alias("up"), F.col("up").alias("next"))
+        up = stored(
+            up.join(further, "up", "left").select(
+                "message_id", F.coalesce("next", "up").alias("up"), F.col("next").isNotNull().alias("moved")
+            ),
+            "first-messages",
+        )
+        if up.where("moved").isEmpty():
+            return up.select("message_id", F.col("up").alias("conversation_id"))
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """``(conversation_id, position, message_id, reply_to, text)`` for every message.
 
@@ -108,11 +126,10 @@ def conversations(messages: DataFrame) -> DataFrame:
         .agg(F.max_by("reply_to", F.struct("size", "reply_to")).alias("reply_to")),
         "replies",
     )
-    threads = components(replies.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")))
     threaded = stored(
         read.select("message_id", "range", "text")
         .join(replies, "message_id", "left")
-        .join(threads.withColumnsRenamed({"node": "message_id", "root": "conversation_id"}), "message_id", "left")
+        .join(_first_messages(replies), "message_id", "left")
         .withColumn("conversation_id", F.coalesce("conversation_id", "message_id")),
         "threaded-messages",
     )
