@@ -77,23 +77,29 @@ def _latest_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
     return here.join(earlier, ["passage", "range"]).select("message_id", "size", F.coalesce("here", "earlier").alias("reply_to"))
 
 
-def _first_messages(replies: DataFrame) -> DataFrame:
+def _first_messages(messages: DataFrame) -> DataFrame:
     """``(message_id, conversation_id)``: where each message's chain of replies began.
 
+    ``messages`` has ``message_id`` and ``reply_to``, null where a chain begins.
     Every round replaces a message's reference by that message's own reference,
-    so the distance covered doubles and a long chain takes few rounds.
+    so the distance covered doubles and a long chain takes few rounds.  Messages
+    that have reached the beginning take no part in later rounds.
     """
-    up = replies.select("message_id", F.col("reply_to").alias("up"))
-    while True:
-        further = up.select(F.col("message_id").alias("up"), F.col("up").alias("next"))
-        up = stored(
-            up.join(further, "up", "left").select(
-                "message_id", F.coalesce("next", "up").alias("up"), F.col("next").isNotNull().alias("moved")
-            ),
+    up = stored(
+        messages.select(
+            "message_id", F.coalesce("reply_to", "message_id").alias("up"), F.col("reply_to").isNull().alias("arrived")
+        ),
+        "first-messages",
+    )
+    arrived, under_way = up.where("arrived"), up.where("not arrived")
+    while not under_way.isEmpty():
+        further = arrived.unionByName(under_way).select(F.col("message_id").alias("up"), F.col("up").alias("next"), "arrived")
+        moved = stored(
+            under_way.select("message_id", "up").join(further, "up").select("message_id", F.col("next").alias("up"), "arrived"),
             "first-messages",
         )
-        if up.where("moved").isEmpty():
-            return up.select("message_id", F.col("up").alias("conversation_id"))
+        arrived, under_way = arrived.unionByName(moved.where("arrived")), moved.where("not arrived")
+    return arrived.select("message_id", F.col("up").alias("conversation_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -126,13 +132,8 @@ def conversations(messages: DataFrame) -> DataFrame:
         .agg(F.max_by("reply_to", F.struct("size", "reply_to")).alias("reply_to")),
         "replies",
     )
-    threaded = stored(
-        read.select("message_id", "range", "text")
-        .join(replies, "message_id", "left")
-        .join(_first_messages(replies), "message_id", "left")
-        .withColumn("conversation_id", F.coalesce("conversation_id", "message_id")),
-        "threaded-messages",
-    )
+    linked = read.select("message_id", "range", "text").join(replies, "message_id", "left")
+    threaded = stored(linked.join(_first_messages(linked), "message_id"), "threaded-messages")
     return numbered(threaded, "conversation_id", ["message_id"], "position", F.col("range")).select(
         "conversation_id", "position", "message_id", "reply_to", "text"
     )
