@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.llm.columns import stored
+from changefold.llm.columns import join_counted, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node's greater neighbours
     are tied to its smallest neighbour, then its smaller ones are.  Each step is
-    a minimum by key and a join, so a node may have any number of edges.
+    a minimum by key and a join that spreads the edges of a node with very many.
     """
     # Greater node first in every edge.
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -26,8 +26,9 @@ def components(edges: DataFrame) -> DataFrame:
             )
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        tied = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(tied.unionByName(least.withColumnRenamed("m", "b")).distinct(), "edges")
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"), F.count("*").alias("n")), "least")
+        tied = join_counted(both.where("b > a"), least, ["a"])
+        edges = stored(tied.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "edges")
+        least = stored(edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "least")
+        tied = join_counted(edges, least, ["a"]).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(tied.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "edges")

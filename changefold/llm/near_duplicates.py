@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold import workspace
-from changefold.llm.columns import free_name, stored
+from changefold.llm.columns import free_name, join_counted, stored
 from changefold.llm.components import components
 
 WORDS = 5
@@ -118,11 +118,11 @@ def families(signed: DataFrame) -> DataFrame:
     banded = signed.select("text_key", F.posexplode("bands").alias("band", "value"))
     leaders = (
         banded.groupBy("band", "value")
-        .agg(F.min("text_key").alias("leader"), F.count("*").alias("texts"))
-        .where("texts > 1")
-        .drop("texts")
+        .agg(F.min("text_key").alias("leader"), F.count("*").alias("n"))
+        .where("n > 1")
     )
-    edges = banded.join(leaders, ["band", "value"]).select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
+    led = join_counted(banded, stored(leaders, "leaders"), ["band", "value"])
+    edges = led.select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
     return components(edges).select(F.col("node").alias("text_key"), F.col("root").alias("family"))
 
 
@@ -250,13 +250,15 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     the other rows with the same text.  Null texts count as empty, and all empty
     texts are copies of each other.
     """
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"))
+    rows = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key")), "text-keys")
     texts = rows.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), (F.count("*") - 1).alias("n_copies"))
     texts = texts.join(link_texts(docs, similarity, recall), "text_key", "left")
     texts = stored(texts.withColumn("class_key", F.coalesce("class_key", "text_key")), "text-classes")
-    ids = texts.groupBy("class_key").agg(F.min("least_id").alias("class_id"))
-    texts = texts.join(ids, "class_key").select("text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return rows.join(texts, "text_key").drop("text_key")
+    ids = texts.groupBy("class_key").agg(F.min("least_id").alias("class_id"), F.count("*").alias("n"))
+    texts = join_counted(texts, stored(ids, "class-ids"), ["class_key"]).select(
+        "text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies", (F.col("n_copies") + 1).alias("n")
+    )
+    return join_counted(rows, stored(texts, "text-classes"), ["text_key"]).drop("text_key")
 
 
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -265,14 +267,21 @@ def keep_one(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RE
     Among rows with the same ``doc_id`` and text, any one stays.
     """
     key, row = free_name(docs, "text_key"), free_name(docs, "row")
-    linked = link_texts(docs, similarity, recall)
-    ids = docs.select("doc_id", text_key(F.col("text")).alias("text_key")).join(linked, "text_key")
-    keepers = ids.groupBy("class_key").agg(F.min_by("text_key", F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
-    gone = stored(linked.join(keepers, "class_key").where("text_key != kept").select(F.col("text_key").alias(key)), "near-copies")
+    linked = stored(link_texts(docs, similarity, recall), "linked-texts")
+    first = F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id")
+    firsts = docs.select(text_key(F.col("text")).alias("text_key"), first.alias("first")).groupBy("text_key").agg(F.min("first").alias("first"))
+    keepers = (
+        firsts.join(linked, "text_key")
+        .groupBy("class_key")
+        .agg(F.min_by("text_key", F.struct("first", "text_key")).alias("kept"), F.count("*").alias("n"))
+    )
+    classed = join_counted(linked, stored(keepers, "kept-texts"), ["class_key"])
+    gone = stored(classed.where("text_key != kept").select(F.col("text_key").alias(key)), "near-copies")
+    # Copies are merged before the shuffle, so a text that many rows hold moves once a task.
     return (
         docs.withColumn(key, text_key(F.col("text")))
-        .join(gone, key, "left_anti")
         .groupBy(key)
-        .agg(F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias(row))
+        .agg(F.min_by(F.struct(*docs.columns), first).alias(row))
+        .join(gone, key, "left_anti")
         .select(f"{row}.*")
     )
