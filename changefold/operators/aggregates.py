@@ -14,7 +14,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.json_codec import MEMBERS_TYPE
@@ -96,33 +96,49 @@ def rekey_by_group(
     )
 
 
-def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None, finish=None) -> DataFrame:
+def retracting_aggregate(
+    changes: DataFrame, buckets: SeqBuckets | None = None, finish=None, per: Column | None = None
+) -> DataFrame:
     """Each group's member list after each of its changes: group_id, seq, pos, members.
 
+    With ``per`` (an expression over ``changes``, such as a time interval), only
+    the last change of each group and value of ``per`` gets a list; the lists in
+    between are never built.
+
     ``changes``: rows of :func:`rekey_by_group` (``ts`` carried when
     present).  A member's list entry is {id, name, group}; a list is ordered
     by the (seq, pos) of the members' latest records; ``members`` is null
     when the group is empty.
 
-    The n-th change of a group is numbered per group.  An added member version
-    is live from its own change until just before the member's next change in
-    that group (or the group's last change), so each version is copied to
-    exactly the lists it belongs to: the rows exploded equal the output size.
-    Every change row also starts a span at its own n, which carries the
-    change's seq, pos and ts, so no join back is needed.  ``finish(members)``,
+    A group's lists are numbered in order.  An added member version is live
+    from its own change until just before the member's next change in that
+    group (or the group's last list), so each version is copied to exactly the
+    lists it belongs to: the rows exploded equal the output size.  A change
+    that gets a list also carries its seq, pos and ts there, so no join back
+    is needed.  ``finish(members)``,
     when given, turns each member array into the output column ``members``
     (any aggregate over the live members, e.g. ``F.size``), so no subtractor
     has to be written.  The spans are
-    shuffled by (group, n), so one group with many changes is spread over
-    all tasks instead of being collected in one.
+    shuffled by (group, list number), so one group with many changes is spread
+    over all tasks instead of being collected in one.
     """
     extra = ["ts"] if "ts" in changes.columns else []
-    df = number_within(changes, ["group_id"], ["seq", "pos"], "n", buckets)
-    df = next_row(df, ["group_id", "member_key"], ["seq", "pos"], ["n"], "_next", buckets)
-    last = df.groupBy("group_id").agg(F.max("n").alias("_last_n"))
+    order = ["seq", "pos"]
+    df = number_within(changes, ["group_id"], order, "n", buckets)
+    # _listed: 1 if the change gets a list.  _lists: how many lists the group has up to this change.
+    if per is None:
+        df = df.withColumns({"_listed": F.lit(1), "_lists": F.col("n")})
+    else:
+        df = next_row(df.withColumn("_per", per), ["group_id", "_per"], order, ["n"], "_later", buckets)
+        df = df.withColumn("_listed", F.col("_later").isNull().cast("int")).drop("_later", "_per")
+        df = running_sum(df, ["group_id"], order, F.col("_listed"), "_lists", buckets)
+        df = df.withColumn("_lists", F.col("_lists").cast("int"))
+    df = next_row(df, ["group_id", "member_key"], order, ["_lists", "_listed"], "_next", buckets)
+    last = df.groupBy("group_id").agg(F.max("_lists").alias("_last"))
     df = df.join(last, "group_id", "inner")
     is_add = F.col("kind") == "add"
-    end = F.when(is_add, F.coalesce(F.col("_next.n") - 1, F.col("_last_n"))).otherwise(F.col("n"))
+    start = F.col("_lists") - F.col("_listed") + 1
+    end = F.when(is_add, F.coalesce(F.col("_next._lists") - F.col("_next._listed"), F.col("_last"))).otherwise(F.col("_lists"))
     # A version's place in the list is its own change number: n follows (seq, pos).
     entry = F.when(
         is_add,
@@ -133,9 +149,9 @@ def retracting_aggregate(changes: DataFrame, buckets: SeqBuckets | None = None,
             ),
         ),
     )
-    head = F.struct("seq", "pos", *extra)
-    spans = df.select(
-        "group_id", F.posexplode(F.sequence(F.col("n"), end)).alias("_k", "_n"), entry.alias("entry"), head.alias("head")
+    head = F.when(F.col("_listed") == 1, F.struct("seq", "pos", *extra))
+    spans = df.where(start <= end).select(
+        "group_id", F.posexplode(F.sequence(start, end)).alias("_k", "_n"), entry.alias("entry"), head.alias("head")
     ).select("group_id", "_n", "entry", F.when(F.col("_k") == 0, F.col("head")).alias("head"))
     spans = spans.repartition("group_id", "_n")
     lists = spans.groupBy("group_id", "_n").agg(

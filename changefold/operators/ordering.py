@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefold.workspace import cut_lineage
+
 # Target rows per bucket across all keys; a hot key never puts more than
 # about this many rows into one window partition.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
@@ -56,6 +58,11 @@ def plan_buckets(
     return SeqBuckets(low=int(lo), width=int(width), count=int(count))
 
 
+def _bucketed(df: DataFrame, seq_col: str, buckets: SeqBuckets) -> DataFrame:
+    """``df`` with its bucket, computed once for the two reads that follow: the window's and the summary's."""
+    return cut_lineage(df.withColumn(_B, buckets.of(F.col(seq_col))), "ordered_step")
+
+
 def last_before(
     df: DataFrame,
     keys: list[str],
@@ -82,7 +89,7 @@ def last_before(
             df = df.withColumn(out, F.last(tmp[out], ignorenulls=True).over(w))
         return df.drop(*tmp.values())
 
-    df = df.withColumn(_B, buckets.of(F.col(order[0])))
+    df = _bucketed(df, order[0], buckets)
     w = Window.partitionBy(*keys, _B).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
     for out in values:
         df = df.withColumn(f"_{out}_local", F.last(tmp[out], ignorenulls=True).over(w))
@@ -141,7 +148,7 @@ def running_sum(
     if buckets is None:
         w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out, F.sum("_rs_v").over(w)).drop("_rs_v")
-    df = df.withColumn(_B, buckets.of(F.col(order[0])))
+    df = _bucketed(df, order[0], buckets)
     w = Window.partitionBy(*keys, _B).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_rs_local", F.sum("_rs_v").over(w))
     sizes = df.groupBy(*keys, _B).agg(F.sum("_rs_v").alias("_rs_n"))
@@ -168,7 +175,7 @@ def max_before(
     w = Window.partitionBy(*keys).orderBy(seq_col).rangeBetween(Window.unboundedPreceding, -1)
     if buckets is None:
         return df.withColumn(out, F.max(value).over(w))
-    df = df.withColumn(_B, buckets.of(F.col(seq_col)))
+    df = _bucketed(df, seq_col, buckets)
     wl = Window.partitionBy(*keys, _B).orderBy(seq_col).rangeBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_mb_local", F.max(value).over(wl))
     tails = df.groupBy(*keys, _B).agg(F.max(value).alias("_mb_tail"))

@@ -345,7 +345,7 @@ def user_groups_per_commit(spark: SparkSession, d: str) -> DataFrame:
     """The last update of each group per one-second commit interval."""
     lists, users, b = _lists_users(spark, d)
     changes = cut_lineage(UG.group_changes(lists, users, b), "group_changes")
-    return UG.coalesce_per_commit(UG.lists_log(changes, b), "1 second")
+    return UG.per_commit(changes, b)
 
 
 def lower_median_list_seq(spark: SparkSession, d: str) -> int:
@@ -489,27 +489,26 @@ def partition_order_divergence(spark: SparkSession, d: str) -> DataFrame:
 def amplification_report(spark: SparkSession, d: str) -> DataFrame:
     """Records in and out of each stage of the user-groups job.
 
-    Each stage's output is materialized once and feeds the next stage, so the
-    report costs one run of the job.
+    Each stage's output is materialized once and feeds the next stage.  Every
+    group change causes one list, so the lists are counted without building them.
     """
     lists, users, b = _lists_users(spark, d)
     flat = cut_lineage(UG.flat_rows(lists, b), "flat_rows")
     joined = cut_lineage(UG.join_flat_rows(flat, users, b), "joined_changes")
     changes = cut_lineage(UG.rekey_joined(joined, b), "group_changes")
-    out = cut_lineage(UG.lists_log(changes, b), "group_lists")
-    per_commit = UG.coalesce_per_commit(out, "1 second")
+    per_commit = changes.select("group_id", UG.commit_second()).distinct()
     counted = {
         "user_lists": lists.agg(F.count_distinct("seq")).first()[0],
         "user_records": users.agg(F.count_distinct("seq")).first()[0],
     }
     sizes = {name: df.count() for name, df in
-             [("flat", flat), ("joined", joined), ("changes", changes), ("out", out), ("per_commit", per_commit)]}
+             [("flat", flat), ("joined", joined), ("changes", changes), ("per_commit", per_commit)]}
     stages = [
         ("retracting_flat_map", counted["user_lists"], sizes["flat"]),
         ("table_join", sizes["flat"] + counted["user_records"], sizes["joined"]),
         ("rekey_by_group", sizes["joined"], sizes["changes"]),
-        ("retracting_aggregate", sizes["changes"], sizes["out"]),
-        ("per_commit", sizes["out"], sizes["per_commit"]),
+        ("retracting_aggregate", sizes["changes"], sizes["changes"]),
+        ("per_commit", sizes["changes"], sizes["per_commit"]),
     ]
     rows = [(i + 1, name, int(a_), int(z), (z / a_) if a_ else None) for i, (name, a_, z) in enumerate(stages)]
     return spark.createDataFrame(

@@ -21,7 +21,7 @@ record and the latest list record assigning them (then by place in list).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import json_codec as J
@@ -130,24 +130,21 @@ def changelog(lists_log_: DataFrame, users_log: DataFrame, buckets: SeqBuckets |
     return lists_log(group_changes(lists_log_, users_log, buckets), buckets)
 
 
-def coalesce_per_commit(log: DataFrame, interval: str = "1 second") -> DataFrame:
+def commit_second() -> Column:
+    """The one-second commit interval of a change, by the timestamp of the record that caused it."""
+    return F.date_trunc("second", F.col("ts"))
+
+
+def per_commit(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """Last group update per group and commit interval: group_id, window_start, seq, pos, value.
 
-    Intervals follow the timestamps of the records that triggered the
-    updates; a delete that ends an interval is kept.
+    ``changes``: rows of :func:`group_changes`.  A delete that ends an interval
+    is kept.  Only the lists returned are built.
     """
-    start = F.date_trunc("second", F.col("ts")) if interval == "1 second" else F.window("ts", interval).start
-    last = log.withColumn("window_start", start).groupBy("group_id", "window_start").agg(
-        F.max_by(F.struct("seq", "pos", "value"), F.struct("seq", "pos")).alias("_last")
+    lists = retracting_aggregate(changes, buckets, per=commit_second())
+    return lists.select(
+        "group_id", commit_second().alias("window_start"), "seq", "pos", J.encode_members(F.col("members")).alias("value")
     )
-    return last.select("group_id", "window_start", "_last.seq", "_last.pos", "_last.value")
-
-
-def per_commit(
-    lists_log_: DataFrame, users_log: DataFrame, interval: str = "1 second", buckets: SeqBuckets | None = None
-) -> DataFrame:
-    """:func:`changelog` coalesced per commit interval."""
-    return coalesce_per_commit(changelog(lists_log_, users_log, buckets), interval)
 
 
 def encode_groups(groups: DataFrame) -> DataFrame:

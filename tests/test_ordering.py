@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from changefold.operators.ordering import plan_buckets, value_at_rank
+from changefold.operators.ordering import plan_buckets, previous_row, value_at_rank
 
 
 def test_value_at_rank_is_exact_even_with_a_coarse_sketch(spark):
@@ -21,3 +21,21 @@ def test_bucket_plan_covers_the_seq_range(spark):
     buckets = seqs.select(plan.of(F.col("seq")).alias("b")).groupBy("b").count().collect()
     assert sorted(r.b for r in buckets) == list(range(10))
     assert plan_buckets(seqs, rows_per_bucket=10**9) is None
+
+
+def test_bucketed_steps_compute_their_input_once(spark):
+    log = spark.range(0, 300).select((F.col("id") % 3).alias("key"), F.col("id").alias("seq"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    plan = plan_buckets(log, rows_per_bucket=50)
+    df = log.mapInArrow(count, "key long, seq long")
+    for step in ("one", "two", "three"):
+        df = previous_row(df, ["key"], ["seq"], ["seq"], step, plan)
+    rows = df.collect()
+    assert computed.value == 300
+    assert all((r.one and r.one.seq) == (r.seq - 3 if r.seq > 2 else None) for r in rows)

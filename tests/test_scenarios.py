@@ -78,8 +78,27 @@ def test_data_explosion_counts_every_change(spark):
     assert len(changelog(spark, folder)) == 41
     sizes = {r.group_id: r.members for r in jobs.group_sizes(spark, folder).collect()}
     assert sizes == {"group1": 9, "group2": 11}
-    per_commit = jobs.user_groups_per_commit(spark, folder).count()
-    assert per_commit <= 41
+
+
+@pytest.mark.parametrize("rows_per_bucket", [None, "7"])
+def test_per_commit_log_is_the_last_update_of_each_second(spark, rows_per_bucket):
+    log = Log()
+    for i in range(6):
+        log.user(f"u{i}", f"name {i}")
+    # Several changes share a second, and one list comes with an older timestamp.
+    for i, ids in enumerate([["u0", "u1"], ["u1"], [], ["u2", "u3", "u4"], None, ["u5"], ["u5", "u0"], ["u1"]]):
+        log.lists(f"grp{i % 2}", ids, ts=T0 + timedelta(seconds=i // 3 if i != 6 else 0, milliseconds=i))
+    folder = log.write(spark)
+    if rows_per_bucket:
+        spark.conf.set("changefold.rowsPerBucket", rows_per_bucket)
+    try:
+        every = jobs.user_groups_changelog(spark, folder).orderBy("seq", "pos").collect()
+        got = jobs.user_groups_per_commit(spark, folder).collect()
+    finally:
+        spark.conf.unset("changefold.rowsPerBucket")
+    last = {(r.group_id, r.ts.replace(microsecond=0)): (r.seq, r.pos, r.value) for r in every}
+    assert len(last) < len(every)
+    assert {(r.group_id, r.window_start): (r.seq, r.pos, r.value) for r in got} == last and len(got) == len(last)
 
 
 def test_lost_member_under_last_write_but_not_association(spark):
