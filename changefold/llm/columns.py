@@ -31,17 +31,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = workspace.run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_counted(rows: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` joined with ``values``, a stored table with one row a key and the number ``n`` of the key's rows.
-
-    Fewer than 1,000 keys can each hold over a thousandth of all rows.  These
-    are broadcast, so that their rows stay where they are and never meet in one
-    task; the others are shuffled.
-    """
-    total = values.agg(F.sum("n")).head()[0] or 0
-    frequent = F.col("n") * 1000 > total
-    often, rest = values.where(frequent).drop("n"), values.where(~frequent).drop("n")
-    others = rows.join(F.broadcast(often.select(keys)), keys, "left_anti")
-    return rows.join(F.broadcast(often), keys).unionByName(others.join(rest, keys))
