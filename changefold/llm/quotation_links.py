@@ -2,9 +2,10 @@
 
 Replies often arrive without a reference to what they answer, but with its text
 behind ``>`` marks.  The marks give every line a quote level.  Lines of one
-level form passages; a passage quoted at the first level is looked up among the
-passages that other messages wrote themselves.  The latest earlier message that
-wrote it is what the message replies to.  Messages tied by replies make up a
+level form passages; quoted passages are looked up among those that other
+messages wrote themselves.  The latest earlier message that wrote one is what
+the message replies to; where passages of several levels are found, the
+shallowest level decides, as deeper ones quote what came before.  Messages tied by replies make up a
 conversation, in which every message comes after the one it answers and keeps
 only its own words.
 """
@@ -41,32 +42,45 @@ def own_text(lines: Column) -> Column:
     return F.btrim(F.array_join(F.transform(own, lambda x: x.line), "\n"), F.lit(" \t\n\r"))
 
 
-def passages(lines: Column, level: int) -> Column:
-    """Hashes of the passages of one level, with their lengths.
+def passages(lines: Column) -> Column:
+    """``(level, passage, size)`` for each passage: its quote level, hash and length.
 
-    Other levels and empty lines end a passage.  Case and white space don't
+    A change of level and empty lines end a passage.  Case and white space don't
     matter, so a quote may be wrapped anew.
     """
-    text = F.array_join(
-        F.transform(
-            lines, lambda x: F.when((x.level == level) & ~x.line.rlike(ATTRIBUTION), F.btrim(x.line, F.lit(" \t\r"))).otherwise("")
+
+    def plain(x: Column) -> Column:
+        return F.when(x.line.rlike(ATTRIBUTION), "").otherwise(F.btrim(x.line, F.lit(" \t\r")))
+
+    def marked(x: Column, i: Column, all_lines: Column) -> Column:
+        """The line; the first one of a passage follows an empty line and its level."""
+        before = F.get(all_lines, i - 1)
+        begins = (i == 0) | (before.line == "") | (before.level != x.level)
+        return F.when(begins & (x.line != ""), F.concat(F.lit("\n"), x.level.cast("string"), F.lit(":"), x.line)).otherwise(x.line)
+
+    cleaned = F.transform(lines, lambda x: F.struct(x.level.alias("level"), plain(x).alias("line")))
+    text = bind(cleaned, lambda c: F.array_join(F.transform(c, lambda x, i: marked(x, i, c)), "\n"))
+    found = F.transform(
+        F.filter(F.split(text, "\n\n+"), lambda p: F.btrim(p, F.lit("\n")) != ""),
+        lambda p: F.struct(
+            F.regexp_extract(p, r"^\n?(\d+):", 1).cast("int").alias("level"),
+            F.btrim(F.regexp_replace(F.lower(F.regexp_replace(p, r"^\n?\d+:", "")), r"\s+", " ")).alias("text"),
         ),
-        "\n",
     )
-    normal = F.transform(F.split(text, "\n\n+"), lambda p: F.btrim(F.regexp_replace(F.lower(p), r"\s+", " ")))
     return F.transform(
-        F.filter(normal, lambda p: p != ""), lambda p: F.struct(F.xxhash64(p).alias("passage"), F.length(p).alias("size"))
+        F.filter(found, lambda p: p.text != ""),
+        lambda p: F.struct(p.level.alias("level"), F.xxhash64(p.text).alias("passage"), F.length(p.text).alias("size")),
     )
 
 
 def _latest_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
-    """``(message_id, size, reply_to)``: for each quoted passage, the latest earlier message that wrote it.
+    """``(message_id, level, size, reply_to)``: for each quoted passage, the latest earlier message that wrote it.
 
     Works within ranges of message ids; what earlier ranges wrote last is added
     from one row per passage and range, so a very common passage is split too.
     """
-    both = written.select("passage", "range", "message_id", F.col("message_id").alias("writer"), F.lit(0).alias("size")).unionByName(
-        quoted.select("passage", "range", "message_id", F.lit(None).cast("long").alias("writer"), "size")
+    both = written.select("passage", "range", "message_id", F.col("message_id").alias("writer"), "level", "size").unionByName(
+        quoted.select("passage", "range", "message_id", F.lit(None).cast("long").alias("writer"), "level", "size")
     )
     # Of a message's own rows the quote comes first, so that no message answers itself.
     so_far = Window.partitionBy("passage", "range").orderBy("message_id", F.col("writer").isNotNull())
@@ -74,7 +88,9 @@ def _latest_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
     ranges = both.groupBy("passage", "range").agg(F.max("writer").alias("last"))
     before = Window.partitionBy("passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     earlier = ranges.select("passage", "range", F.max("last").over(before).alias("earlier"))
-    return here.join(earlier, ["passage", "range"]).select("message_id", "size", F.coalesce("here", "earlier").alias("reply_to"))
+    return here.join(earlier, ["passage", "range"]).select(
+        "message_id", "level", "size", F.coalesce("here", "earlier").alias("reply_to")
+    )
 
 
 def _first_messages(messages: DataFrame) -> DataFrame:
@@ -114,7 +130,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     ranges = messages.count() // ROWS_PER_BUCKET + 1
     parsed = bind(
         leveled_lines(F.col("text")),
-        lambda x: F.struct(own_text(x).alias("text"), passages(x, 0).alias("own"), passages(x, 1).alias("quoted")),
+        lambda x: F.struct(own_text(x).alias("text"), passages(x).alias("passages")),
     )
     read = stored(
         rows.repartitionByRange(ranges, "message_id")
@@ -122,14 +138,14 @@ def conversations(messages: DataFrame) -> DataFrame:
         .select("message_id", "range", "parsed.*"),
         "quoting-messages",
     )
-    written = read.select("message_id", "range", F.inline("own"))
-    quoted = read.select("message_id", "range", F.inline("quoted"))
-    # The longest quoted passage decides; between equals, the later writer.
+    found = read.select("message_id", "range", F.inline("passages"))
+    written, quoted = found.where("level = 0"), found.where("level > 0")
+    # The longest passage of the shallowest level found decides; between equals, the later writer.
     replies = stored(
         _latest_writers(written, quoted)
         .where("reply_to is not null")
         .groupBy("message_id")
-        .agg(F.max_by("reply_to", F.struct("size", "reply_to")).alias("reply_to")),
+        .agg(F.max_by("reply_to", F.struct(-F.col("level"), "size", "reply_to")).alias("reply_to")),
         "replies",
     )
     linked = read.select("message_id", "range", "text").join(replies, "message_id", "left")
