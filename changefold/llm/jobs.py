@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"))
     pages = pages.withColumn("fit", url_filter.rule_for(F.col("host"), F.col("path")))
     pages = pages.withColumn("shape", url_filter.shape_of(F.col("host"), F.col("path")))
-    unwanted = F.col("host").rlike("|".join(url_filter.REJECTED_TERMS))
+    unwanted = url_filter.has_rejected_term(F.col("host"))
     blocked = F.coalesce(F.col("fit.verdict") == "block", F.lit(False))
     labelled = pages.where(unwanted | ~blocked).where("host != ''").select("shape", (~unwanted).alias("accepted"))
     judged = url_filter.judge(pages, labelled)

@@ -60,6 +60,11 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
+def has_rejected_term(host: Column) -> Column:
+    """Whether a term is a whole part of the host, between dots, hyphens and its ends; ``downloads`` holds no ``ads``."""
+    return host.rlike(rf"(?:^|[.-])(?:{'|'.join(REJECTED_TERMS)})(?:[.:-]|$)")
+
+
 def path_of(url: Column) -> Column:
     """What follows the host up to ``?``, ``#`` or the end; empty if there is no host part."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
