@@ -33,6 +33,9 @@ _OUTLINES = (
     """<body><nav role="navigation">{links}</nav><aside role="complementary">{bits}</aside><div class="notification cookies gdpr">{bits}</div>
     <section data-main><p>{prose}</p><p>{prose}</p><pre>{prose}</pre></section><div class="feedback responses">{prose}</div>
     <div role="banner">{bits}</div><div class="promotion commercial teaser">{bits}</div><form>{bits}</form></body>""",
+    """<body class="has-sidebar"><div id="page" class="site wrapper container"><header class="site-header">{links}</header>
+    <div class="site-content layout"><div data-main><h1>{bits}</h1><p>{prose}</p><p>{prose}</p></div>
+    <div class="sidebar">{links}{bits}</div></div><footer class="site-footer">{bits}</footer></div></body>""",
 )
 
 PAGES = tuple(outline.format(prose=PROSE, bits=BITS, links=LINKS) for outline in _OUTLINES)

@@ -2,8 +2,8 @@
 
 A page is a sequence of words and tags.  Words count for the article and tags
 against it, and words within menus, adverts, comment sections and the like
-count against it too.  All weights are learned from pages whose main content is
-marked.  One linear scan finds the contiguous stretch with the greatest sum;
+count against it too, unless the name is that of a wrapper around most of the
+page.  All weights are learned from pages whose main content is marked.  One linear scan finds the contiguous stretch with the greatest sum;
 the result is the text of the container that holds it, without its parts that
 count against the article.
 """
@@ -43,6 +43,9 @@ SPACING = {"br", "td", "th", "img"}
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "html", "center"}
 
+#: A block with this many words outside links is running text.
+RUNNING = 10
+
 
 @dataclass
 class Element:
@@ -61,10 +64,10 @@ class Run:
     words: int
     block: int
     path: tuple[int, ...]
-    evidence: float
     in_link: bool
     open: tuple[Element, ...] = ()
     marked: bool = False
+    evidence: float = 0.0
 
 
 @dataclass
@@ -81,6 +84,8 @@ def _element(tag: str, attributes: str, number: int, stack: list[Element]) -> El
             kind = kind.lower()
             if kind.startswith("data-"):
                 marked = kind == "data-main"
+            elif tag in ("html", "body"):
+                continue  # these names tell what the page has, not what it is
             elif kind == "hidden":
                 names.append("hidden")
             else:
@@ -91,6 +96,34 @@ def _element(tag: str, attributes: str, number: int, stack: list[Element]) -> El
     return Element(tag, tuple(names), number, marked)
 
 
+def _free_wrappers(runs: list[Run]) -> None:
+    """Drop the evidence of containers that hold most of the page's text outside links.
+
+    Their names describe the layout (``with-sidebar``).  Where running text
+    stands in front of such a container, its names count: the comments on an
+    article may be longer than the article.
+    """
+    texts = [r for r in runs if r.words and not r.in_link]
+    half = sum(r.words for r in texts) / 2
+    while True:
+        held: Counter[int] = Counter()
+        free: Counter[int] = Counter()
+        first: dict[int, tuple[Element, bool]] = {}
+        follows = False
+        for run in texts:
+            outermost = next((e for e in run.open if e.evidence), None)
+            if outermost is None:
+                free[run.block] += run.words
+                follows = follows or free[run.block] >= RUNNING
+            else:
+                held[outermost.number] += run.words
+                first.setdefault(outermost.number, (outermost, follows))
+        number, words = max(held.items(), key=lambda x: x[1], default=(0, 0))
+        if words <= half or first[number][1] or first[number][0].tag not in CONTAINERS:
+            return
+        first[number][0].evidence = 0.0
+
+
 def read(page: str, weights: Weights) -> list[Run | str]:
     """The page as runs of text and names of tags, in order."""
     found: list[Run | str] = []
@@ -106,7 +139,6 @@ def read(page: str, weights: Weights) -> list[Run | str]:
                     words,
                     block,
                     tuple(e.number for e in stack if e.tag in CONTAINERS),
-                    stack[-1].evidence if stack else 0.0,
                     any(e.tag == "a" for e in stack),
                     tuple(stack),
                     next((e.marked for e in reversed(stack) if e.marked is not None), False),
@@ -134,11 +166,14 @@ def read(page: str, weights: Weights) -> list[Run | str]:
         elif tag not in EMPTY:
             number += 1
             element = _element(tag, match[4], number, stack)
-            own = min((weights.names.get(n, 0.0) for n in element.names), default=0.0)
-            element.evidence = min(own, stack[-1].evidence if stack else 0.0)
+            element.evidence = min((weights.names.get(n, 0.0) for n in element.names), default=0.0)
             stack.append(element)
     if at < len(page):
         add(html.unescape(page[at:]))
+    runs = [r for r in found if isinstance(r, Run)]
+    _free_wrappers(runs)
+    for run in runs:
+        run.evidence = min((e.evidence for e in run.open), default=0.0)
     return found
 
 
