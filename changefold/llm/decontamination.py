@@ -31,9 +31,9 @@ from changefold.llm.near_duplicates import text_key
 MASKS = ("######", "###.###", "##.##.##", "#.##.#.##")
 SPAN = max(map(len, MASKS))
 
-#: Words that must agree in one alignment, and their least share between the first and the last of them.
+#: Words that must agree in one stretch of an alignment (all words of shorter items), and their least share in it, in percent.
 LEAST_WORDS = 10
-LEAST_SHARE = 0.7
+LEAST_PERCENT = 70
 
 #: The filter has some 512 bits for each hash, within these bounds (as powers of two).
 BITS_PER_HASH = 512
@@ -138,20 +138,21 @@ _REGION = pa.schema(
 )
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
-    """Agreeing words, and all words, of the best stretch with ``text[shift + i]`` against ``item[i]``.
+def most_agreeing(text: np.ndarray, item: np.ndarray, shift: int) -> int:
+    """The most words that agree in a stretch with ``text[shift + i]`` against ``item[i]`` and the least share.
 
-    An agreement scores 1 and a difference -1.
+    Agreements and differences are weighed so that a stretch has the share if
+    its sum is not negative.  For each end, the earliest start with such a sum
+    has the most agreements.
     """
     low, high = max(0, -shift), min(len(item), len(text) - shift)
     if high <= low:
-        return 0, 0
+        return 0
     same = text[low + shift : high + shift] == item[low:high]
-    sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -1))])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(gains.argmax())
-    start = int(np.flatnonzero(sums[: end + 1] == sums[: end + 1].min())[-1])
-    return int(same[start:end].sum()), end - start
+    sums = np.concatenate([[0], np.cumsum(np.where(same, 100 - LEAST_PERCENT, -LEAST_PERCENT))])
+    agreed = np.concatenate([[0], np.cumsum(same)])
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    return int((agreed - agreed[starts]).max())
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +161,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         agreed = []
         for i in range(batch.num_rows):
             text, item, shifts = (c[i].values.to_numpy() for c in columns)
-            found = [best_overlap(text, item, int(s)) for s in shifts]
-            agreed.append(sum(same for same, length in found if same >= LEAST_WORDS and same >= LEAST_SHARE * length))
+            found = [most_agreeing(text, item, int(s)) for s in shifts]
+            agreed.append(sum(same for same in found if same >= min(LEAST_WORDS, len(item))))
         yield pa.RecordBatch.from_arrays(
             [batch.column("text_key"), batch.column("item_id"), pa.array(agreed, pa.int64())], ["text_key", "item_id", "n_words"]
         )
@@ -171,6 +172,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(text_key, item_id, n_words)`` for each text that repeats a stretch of a benchmark item.
 
     ``n_words`` is the number of words that agree, over all alignments found.
+    Items of fewer than ``LEAST_WORDS`` words are reported where they occur whole.
     Items or texts shorter than a mask have no hashes and are never reported.
     Null texts count as empty; repeated items are reported once each ``item_id``.
     """
