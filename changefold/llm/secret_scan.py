@@ -26,12 +26,16 @@ from changefold.llm.trigram_query import Query, trigram_query, trigrams_of
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` finds spans, leftmost first; a span counts if its ``group`` has ``least`` characters."""
+    """``pattern`` finds spans, leftmost first; a span counts if its ``group`` has ``least`` characters.
+
+    Rules with ``whole`` redact first, as others would cut their long matches up.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    whole: bool = False
 
 
 BASE_RULES = (
@@ -45,9 +49,18 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key up to its END line.  If there is none before the next five dashes: its header lines, then
+# long runs of base64 characters and lines of nothing else.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}(?!-)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s++[A-Za-z-]++: [^\r\n]*+)++(?=\s*+[A-Za-z0-9+/=]{20}))?+"
+    r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{20,}+|(?:\r?\n|\\n)[ \t]*+[A-Za-z0-9+/=]++[ \t]*+(?![^\r\n\\\"]))*+)"
+)
+
 # Well-known formats of keys and tokens.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, whole=True),
     Rule("code_host_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
@@ -150,12 +163,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, name: str = "
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[kind]``; all rows and columns stay.
 
-    Rules apply one after the other, each to what the ones before it left.
+    Rules apply one after the other, those for whole blocks first, each to what
+    the ones before it left.
     """
     tried = free_name(docs, "tried")
     found = with_candidates(docs, rules, tried)
     text = F.col("text")
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: not r.whole):
         text = bind(text, partial(_redacted, rule, F.col(tried)))
     return found.withColumn("text", text).select(docs.columns)
 
