@@ -3,6 +3,10 @@
 Each text is measured once (words, symbols, repeated lines and word windows,
 stop words); every threshold is then a comparison of those measures.  All of it
 is built-in column expressions, so it runs inside the scan without a shuffle.
+
+Stop words are known for English, French, German and Spanish.  Texts in other
+scripts, such as Cyrillic or Greek, are not judged by them; long texts in other
+languages of the Latin script are, and mostly fail.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ class Threshold:
     most: float | None = None
     #: The rule judges only texts with this many words; ratios of short texts say little.
     from_words: int = 0
+    #: The rule judges only texts mostly in Latin script.
+    latin: bool = False
 
 
 # Texts that fail either of these are never kept.
@@ -50,7 +56,7 @@ RULES = (
     Threshold("n_symbols", per="n_words", most=0.1),
     Threshold("n_exclamations", per="n_words", most=0.3),
     Threshold("n_dup_lines", per="n_lines", most=0.5),
-    Threshold("n_stop_words", least=2, from_words=60),
+    Threshold("n_stop_words", least=2, from_words=60, latin=True),
 )
 
 
@@ -112,6 +118,8 @@ def measures(text: Column) -> Column:
             long(F.size(lines), "n_lines"),
             long(F.regexp_count(t, F.lit("!")), "n_exclamations"),
             long(F.size(F.array_intersect(words, stop_words)), "n_stop_words"),
+            # Letters of other scripts take two bytes or more, those of Latin script mostly one.
+            (2 * F.octet_length(t) <= 3 * F.length(t)).alias("latin"),
         )
 
     return bind(
@@ -139,7 +147,10 @@ def passes(m: Column, rules: tuple[Threshold, ...]) -> Column:
             within = within & (value >= base * rule.least)
         if rule.most is not None:
             within = within & (value <= base * rule.most)
-        verdict = verdict & (within | (m["n_words"] < rule.from_words))
+        exempt = m["n_words"] < rule.from_words
+        if rule.latin:
+            exempt = exempt | ~m["latin"]
+        verdict = verdict & (within | exempt)
     return verdict
 
 
