@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.llm import decontamination, main_text, near_duplicates, packing, quality_model, quality_rules, secret_scan, sharding, url_filter
+from changefold.llm import decontamination, main_text, near_duplicates, packing, quality_model, quality_rules, secret_scan, sharding, spelling_variants, subword_lattice, token_alignment, url_filter
 from changefold.llm.columns import stored
 
 
@@ -125,3 +125,23 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page, without menus, notices, adverts, comments and markup."""
     return main_text.main_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer fit together in each document."""
+    return token_alignment.align(_table(spark, tables_dir, "documents"), tokenizer_file(), pieces_file())
+
+
+def pieces_file() -> str:
+    """The sentence-piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is, by a model of word pieces learned from those not held out."""
+    return subword_lattice.score(_table(spark, tables_dir, "documents"), pieces_file())
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word of the documents with the more common word that it is a spelling of."""
+    return spelling_variants.variants(_table(spark, tables_dir, "documents"))

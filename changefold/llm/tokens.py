@@ -21,6 +21,12 @@ NOT_BY_WORD = re.compile(r"\s\s(?:\s|\Z)|[^\t\n\r\x20-\x7E\xA0-ɏЀ-џ‐-‧€
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_OF = {0x100 + n: b for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return token.translate(_BYTE_OF).encode("latin-1")
+
+
 #: Words remembered before a worker starts afresh.
 MOST_WORDS = 300_000
 
@@ -36,7 +42,7 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = json.loads(definition)["model"]["vocab"]
-        ranks = {t.translate(_BYTE_OF).encode("latin-1"): i for t, i in vocabulary.items() if t not in self.special}
+        ranks = {token_bytes(t): i for t, i in vocabulary.items() if t not in self.special}
         self.fast = tiktoken.Encoding("words", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -46,6 +52,15 @@ class Encoder(dict):
         packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
+    def plain_ids(self, text: str) -> list[int]:
+        """The ids of ``text`` with the strings of special tokens taken as plain text."""
+        if NOT_BY_WORD.search(text):
+            self.tokenizer.encode_special_tokens = True
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = False
+            return ids
+        return self.fast.encode_ordinary(text)
+
     def encode(self, text: str) -> bytes:
         """The ids that the tokenizer gives for ``text``."""
         if any(s in text for s in self.special) or NOT_BY_WORD.search(text):
