@@ -121,8 +121,8 @@ def cascade_delete(transitions: DataFrame) -> DataFrame:
     )
 
 
-def association_flat_map(transitions: DataFrame) -> DataFrame:
-    """group_id, user_id, seq, present: memberships keyed by (group, user).
+def association_flat_map(transitions: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """group_id, user_id, seq, present, ts: memberships keyed by (group, user), with ``carry`` columns of the record.
 
     A list sets ``present`` for each distinct id on it and clears it for each
     stored id no longer on it; a group delete clears all stored ids.  One
@@ -133,9 +133,9 @@ def association_flat_map(transitions: DataFrame) -> DataFrame:
     new = F.array_distinct(F.coalesce(F.col("new"), empty))
     on = F.transform(new, lambda x: F.struct(x.alias("user_id"), F.lit(True).alias("present")))
     off = F.transform(F.array_except(stored, new), lambda x: F.struct(x.alias("user_id"), F.lit(False).alias("present")))
-    return transitions.select(F.col("key").alias("group_id"), "seq", "ts", F.explode(F.concat(on, off)).alias("r")).select(
-        "group_id", F.col("r.user_id").alias("user_id"), "seq", F.col("r.present").alias("present"), "ts"
-    )
+    carry = carry or []
+    rows = transitions.select(F.col("key").alias("group_id"), "seq", "ts", *carry, F.explode(F.concat(on, off)).alias("r"))
+    return rows.select("group_id", F.col("r.user_id").alias("user_id"), "seq", F.col("r.present").alias("present"), "ts", *carry)
 
 
 def explode_members(valid_lists: DataFrame) -> DataFrame:

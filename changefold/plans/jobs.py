@@ -22,6 +22,7 @@ from changefold.operators import membership as MB
 from changefold.operators import tables as TB
 from changefold.operators.ordering import DEFAULT_ROWS_PER_BUCKET, SeqBuckets, plan_buckets, value_at_rank
 from changefold.operators.records import decode_group_lists, decode_id_lists, decode_users, valid_lists, valid_users
+from changefold.plans import history as HI
 from changefold.plans import reports as RP
 from changefold.plans import user_groups as UG
 from changefold.sources import logs as LG
@@ -415,6 +416,28 @@ def lost_members(spark: SparkSession, d: str) -> DataFrame:
     return RP.lost_members(UG.association(lists, users), UG.snapshot(lists, users, b))
 
 
+def trace_lost_members(spark: SparkSession, d: str) -> DataFrame:
+    """For each membership lost to ordering, the record that took it away and whether the log guarantees that order."""
+    lists, _, b = _lists_users(spark, d)
+    return HI.lost_member_causes(cut_lineage(lost_members(spark, d), "lost_members"), lists, b)
+
+
+def user_groups_history(spark: SparkSession, d: str) -> DataFrame:
+    """Who was in which group, under which name, from which record to which."""
+    lists, users, b = _lists_users(spark, d)
+    return HI.membership_history(lists, users, b)
+
+
+def preview_import(spark: SparkSession, d: str) -> DataFrame:
+    """Memberships that loading the key|value lines would add and remove; nothing is loaded."""
+    lists, users, b = _lists_users(spark, d)
+    records, _ = TI.split_lines(_log(spark, d, "keyed_lines"))
+    last = lists.select("seq").unionByName(users.select("seq")).agg(F.max("seq")).first()[0] or 0
+    records = records.select("topic", "key", "value", (F.col("seq") + last).alias("seq"))
+    # The topics keep their own numbers: list and user records of one number never meet under one key.
+    return HI.load_preview(lists, users, records.where("topic = 'user-lists'"), records.where("topic = 'users'"), b)
+
+
 def multi_group_users(spark: SparkSession, d: str) -> DataFrame:
     """Users in several groups in association mode, with the one group last-write rules keep."""
     lists, users, b = _lists_users(spark, d)
