@@ -105,14 +105,17 @@ def _join_input(src: DataFrame, assignments: DataFrame) -> DataFrame:
     return users.unionByName(a)
 
 
-def group_lists(src: DataFrame) -> DataFrame:
-    """The flagship as one streaming plan: each group's member list after each change."""
+def group_lists(src: DataFrame, last_only: bool = False) -> DataFrame:
+    """The user-groups job as one streaming plan: each group's member list after each change.
+
+    With ``last_only``, after the last change of each micro-batch only.
+    """
     flat = flat_map_rows(src)
     assignments = flat.select(
         F.col("user_id").alias("key"), "seq", "pos", "ts", "group_id", F.col("group_id").isNull().alias("is_delete")
     )
     changes = _by(_join_input(src, assignments), "key", P.JoinAndRekey(), P.CHANGE_OUT)
-    return _by(changes, "group_id", P.MemberLists(), P.LIST_OUT)
+    return _by(changes, "group_id", P.MemberLists(last_only), P.LIST_OUT)
 
 
 def user_groups(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
