@@ -36,11 +36,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-# A VARIANT holds 128 MiB at most and can be larger than its text.  Longer lists are decoded element by element.
+# A VARIANT holds 128 MiB at most, can be larger than its text and takes no very long strings.  Longer values are decoded
+# element by element or field by field.
 LARGE_BYTES = 32 * 1024 * 1024
 
 # Field name that closes the object a large list is wrapped in.
 _END = "end of value"
+_LARGE_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def _second_is_true(parsed: Column) -> Column:
@@ -86,31 +88,40 @@ def is_large(value: Column, large_bytes: int = LARGE_BYTES) -> Column:
     return F.octet_length(value) > large_bytes
 
 
-def large_list(value: Column) -> Column:
-    """``struct<items array<variant>, end boolean>`` of a list of any length, each element parsed on its own.
+def large_value(value: Column, kind: str = "array<variant>") -> Column:
+    """``struct<items, end boolean>`` of a value of any length, each element of a list or field of an object parsed on its own.
 
     The value is wrapped as the first field of an object.  ``end`` is null when
-    it is not one JSON document; ``items`` is null when it is not an array.
+    it is not one JSON document; ``items`` is null when it is not of the ``kind``.
+
+    A value might bring further fields along, so it is also read as the element
+    of an array, where no field can follow it.
     """
     wrapped = F.concat(F.lit('{"items":'), value, F.lit(f',"{_END}":true}}'))
-    parsed = F.from_json(wrapped, f"items array<variant>, `{_END}` boolean", {"allowSingleQuotes": "false"})
-    ambiguous = F.raise_error(F.lit(f"a large list contains the text '{_END}'")).cast("boolean")
-    return let(
-        parsed,
-        lambda p: F.struct(
-            p["items"].alias("items"), F.when(F.instr(value, _END) > 0, ambiguous).otherwise(p[_END]).alias("end")
-        ),
-    )
+    parsed = F.from_json(wrapped, f"items {kind}, `{_END}` boolean", _LARGE_OPTIONS)
+    element = F.from_json(F.concat(F.lit('{"items":['), value, F.lit("]}")), "items array<string>", _LARGE_OPTIONS)
+    alone = F.size(element["items"]) == 1
+    return let(parsed, lambda p: F.struct(p["items"].alias("items"), F.when(alone, p[_END]).alias("end")))
 
 
 def large_id_list_reason(parsed: Column) -> Column:
-    """Why a list read by :func:`large_list` is no id list, or null when it is one."""
+    """Why a list read by :func:`large_value` is no id list, or null when it is one."""
     return (
         F.when(parsed["end"].isNull(), F.lit("not_json"))
         .when(parsed["items"].isNull() | ~F.forall(parsed["items"], _is_string_or_null), F.lit("wrong_shape"))
     )
 
 
+def large_user_reason(parsed: Column) -> Column:
+    """Why an object read by :func:`large_value` is no user object, or null when it is one."""
+    names = F.map_keys(parsed["items"])
+    return (
+        F.when(parsed["end"].isNull() | (F.size(F.array_distinct(names)) < F.size(names)), F.lit("not_json"))
+        .when(parsed["items"].isNull() | ~F.forall(F.map_values(parsed["items"]), _is_string_or_null), F.lit("wrong_shape"))
+        .when(~F.forall(names, lambda k: k.isin(*USER_FIELDS)), F.lit("unknown_field"))
+    )
+
+
 def _is_string_or_null(v: Column) -> Column:
     return F.is_variant_null(v) | (F.schema_of_variant(v) == F.lit("STRING"))
 
@@ -158,11 +169,11 @@ def user_objects(elements: Column) -> Column:
 def user_value_reason(value: Column, doc: Column | None = None) -> Column:
     """Why a non-null user value cannot be applied, or null when it can."""
     if doc is None:
-        return let(json_document(value), lambda d: user_value_reason(value, d))
+        large = let(large_value(value, "map<string,variant>"), large_user_reason)
+        return F.when(is_large(value), large).otherwise(let(json_document(value), lambda d: user_value_reason(value, d)))
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.lit("empty"))
-        .when(doc.isNull() & is_large(value), F.raise_error(F.lit("a user record is too large to decode")).cast("string"))
         .when(doc.isNull(), F.lit("not_json"))
         .when(~user_shape_ok(doc), F.lit("wrong_shape"))
         .when(~user_fields_known(doc), F.lit("unknown_field"))
@@ -172,7 +183,7 @@ def user_value_reason(value: Column, doc: Column | None = None) -> Column:
 def id_list_reason(value: Column, doc: Column | None = None) -> Column:
     """Why a non-null membership-list value cannot be applied, or null."""
     if doc is None:
-        return F.when(is_large(value), let(large_list(value), large_id_list_reason)).otherwise(
+        return F.when(is_large(value), let(large_value(value), large_id_list_reason)).otherwise(
             let(json_document(value), lambda d: id_list_reason(value, d))
         )
     return (

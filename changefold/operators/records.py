@@ -19,22 +19,21 @@ from pyspark.sql import functions as F
 from changefold.functions import json_codec as J
 
 
-def _decoded(log: DataFrame, decode, decode_large=None, large_bytes: int = J.LARGE_BYTES) -> DataFrame:
+def _decoded(log: DataFrame, decode, decode_large, large_bytes: int, kind: str = "array<variant>") -> DataFrame:
     """Add the fields of ``decode(value, doc)`` (a struct) with the document parsed once.
 
-    Lists of more than ``large_bytes`` go through ``decode_large(parsed)``.
+    Values of more than ``large_bytes`` are parsed as ``kind`` and go through ``decode_large(parsed)``.
 
     The struct comes out of a one-row generator, so a later filter on its
     fields stays above it instead of being pushed down and re-parsing.
     """
     body = J.let(J.json_document(F.col("value")), lambda d: decode(F.col("value"), d))
-    if decode_large is not None:
-        large = J.let(J.large_list(F.col("value")), decode_large)
-        body = F.when(J.is_large(F.col("value"), large_bytes), large).otherwise(body)
+    large = J.let(J.large_value(F.col("value"), kind), decode_large)
+    body = F.when(J.is_large(F.col("value"), large_bytes), large).otherwise(body)
     return log.select("*", F.inline(F.array(body)))
 
 
-def decode_users(log: DataFrame, out: str = "user") -> DataFrame:
+def decode_users(log: DataFrame, out: str = "user", large_bytes: int = J.LARGE_BYTES) -> DataFrame:
     """Add ``is_delete``, ``reason`` and ``out`` (struct id, name, group) to a user log."""
 
     def decode(value, d):
@@ -45,7 +44,12 @@ def decode_users(log: DataFrame, out: str = "user") -> DataFrame:
             F.when(value.isNotNull() & reason.isNull(), J.user_struct(d)).alias(out),
         )
 
-    return _decoded(log, decode)
+    def decode_large(parsed):
+        reason = J.large_user_reason(parsed)
+        fields = (F.variant_get(F.try_element_at(parsed["items"], F.lit(f)), "$", "string").alias(f) for f in J.USER_FIELDS)
+        return F.struct(F.lit(False).alias("is_delete"), reason.alias("reason"), F.when(reason.isNull(), F.struct(*fields)).alias(out))
+
+    return _decoded(log, decode, decode_large, large_bytes, "map<string,variant>")
 
 
 def decode_id_lists(log: DataFrame, out: str = "ids", large_bytes: int = J.LARGE_BYTES) -> DataFrame:

@@ -77,16 +77,35 @@ def test_decoding_keeps_text_and_encoding_is_compact(spark):
 def test_large_lists_decode_like_small_ones(spark):
     # Made-up values, each also taken through the way of large lists.
     values = [(v,) for v, _u, reason in CASES if v and reason != "empty"]
+    values += [('["end of value"]',), ('["a"],"x":1',), ('["a"],"end of value":true',), ('["a"],"items":["b"]',), ('["a"]],"x":[["b"]',), ('["a"],["b"]',)]
     log = spark.createDataFrame(values, "value string")
     small = records.decode_id_lists(log).select("value", "ids", "reason").collect()
     large = records.decode_id_lists(log, large_bytes=0).select("value", "ids", "reason").collect()
     assert small == large
+    users = [(v,) for v, reason, _l in CASES if v and reason != "empty"]
+    users += [('{"id":"a"},"x":1',), ('{"id":"a","id":"b"}',), ('{"id":"a","name":null}',), ('{"id":1}',), ("{}",)]
+    log = spark.createDataFrame(users, "value string")
+    assert records.decode_users(log).collect() == records.decode_users(log, large_bytes=0).collect()
     groups = [('[{"id":"a","name":null},{"id":"b","group":"g"}]',), ('[{"id":1}]',), ("[]",), ('{"id":"a"}',), ("[null]",)]
     log = spark.createDataFrame(groups, "value string")
     small = records.decode_group_lists(log).collect()
     assert small == records.decode_group_lists(log, large_bytes=0).collect()
 
 
+def test_values_beyond_the_size_of_one_parse(spark):
+    """Made-up values of 34 MB: they are decoded or rejected for the same reasons as short ones."""
+    def decoded(decode, start: str, end: str, *fields):
+        value = F.concat(F.lit(start), F.expr("repeat('x', 34000000)"), F.lit(end))
+        return tuple(decode(spark.range(1).select(value.alias("value"))).select("reason", *fields).first())
+
+    n_ids = F.size("ids")
+    assert decoded(records.decode_id_lists, '["end of value","', '"]', n_ids) == (None, 2)
+    assert decoded(records.decode_id_lists, '["end of value","', '"', n_ids) == ("not_json", None)
+    assert decoded(records.decode_id_lists, '["', '"],1', n_ids) == ("not_json", None)
+    assert decoded(records.decode_users, '{"id":"u1","name":"', '"}', "user.id") == (None, "u1")
+    assert decoded(records.decode_users, '{"id":"u1","name":"', "", "user.id") == ("not_json", None)
+
+
 def test_published_changes_read_back_and_a_rerun_appends_nothing(spark, small):
     out = run_folder(spark, "published") + "/log"
     changes = jobs.publish_group_changes(spark, small, out).collect()
