@@ -41,7 +41,9 @@ INLINE = set(
 )
 SPACING = {"br", "td", "th", "img"}
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = {"article", "main", "section", "div", "td", "body", "html", "center"}
+CONTAINERS = {"article", "main", "section", "div", "td", "body", "html", "center", "form"}
+#: Names that make a header that of an article, which holds its title.
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
 
 #: A block with this many words outside links is running text.
 RUNNING = 10
@@ -91,7 +93,7 @@ def _element(tag: str, attributes: str, number: int, stack: list[Element]) -> El
             else:
                 names += [n.lower() for n in NAME.findall(value)]
     # The header of an article holds its title, unlike that of a page.
-    if tag == "header" and any(e.tag in ("article", "main") for e in stack):
+    if (tag == "header" and any(e.tag in ("article", "main") for e in stack)) or ARTICLE_NAMES.intersection(names[1:]):
         names = [n for n in names if n != "header"]
     return Element(tag, tuple(names), number, marked)
 
@@ -233,6 +235,9 @@ def extract(page: str | None, weights: Weights) -> str:
     while all(len(r.path) > shared and r.path[shared] == core[0].path[shared] for r in core):
         shared += 1
     container = core[0].path[:shared]
+    # In the element of an article lists of links belong to it, elsewhere they may be menus.
+    whole = next((e for e in core[0].open if container and e.number == container[-1]), None)
+    own = whole is not None and (whole.tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(whole.names))
     blocks: dict[int, list[tuple[int, Run]]] = {}
     for i, item in enumerate(items):
         if isinstance(item, Run) and not item.evidence and item.path[:shared] == container:
@@ -242,7 +247,7 @@ def extract(page: str | None, weights: Weights) -> str:
         linked = sum(r.words for _, r in runs if r.in_link)
         near = any(first <= i < last for i, _ in runs)
         text = " ".join("".join(r.text for _, r in runs).split())
-        if text and (near or 2 * linked <= sum(r.words for _, r in runs)):
+        if text and (own or near or 2 * linked <= sum(r.words for _, r in runs)):
             texts.append(text)
     return "\n".join(texts)
 

@@ -30,6 +30,9 @@ STOP_WORDS = (
     "el los las y se del con para una su al es lo no por"
 ).split()
 
+# Latin letters that the languages of these words don't use, such as those of Polish, Czech or Turkish.
+OTHER_LETTERS = "[\u0100-\u0151\u0154-\u0177\u0179-\u024F]"
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -41,8 +44,8 @@ class Threshold:
     most: float | None = None
     #: The rule judges only texts with this many words; ratios of short texts say little.
     from_words: int = 0
-    #: The rule judges only texts mostly in Latin script.
-    latin: bool = False
+    #: The rule judges only texts in languages that ``STOP_WORDS`` may cover.
+    covered: bool = False
 
 
 # Texts that fail either of these are never kept.
@@ -56,7 +59,7 @@ RULES = (
     Threshold("n_symbols", per="n_words", most=0.1),
     Threshold("n_exclamations", per="n_words", most=0.3),
     Threshold("n_dup_lines", per="n_lines", most=0.5),
-    Threshold("n_stop_words", least=2, from_words=60, latin=True),
+    Threshold("n_stop_words", per="n_words", least=0.04, from_words=60, covered=True),
 )
 
 
@@ -101,9 +104,9 @@ def _words_in_repeats(hashes: Column) -> Column:
 def measures(text: Column) -> Column:
     """A struct of counts of the whole text (null counts as empty).
 
-    ``n_stop_words`` counts how many different stop words occur.
+    ``n_stop_words`` counts stop words in either case.
     """
-    stop_words = F.array(*(F.lit(w) for w in dict.fromkeys(STOP_WORDS)))
+    stop_words = rf"(?i)(?<![^ \t-\r])(?:{'|'.join(dict.fromkeys(STOP_WORDS))})(?![^ \t-\r])"
 
     def measured(t: Column, words: Column, lines: Column) -> Column:
         def long(count: Column, name: str) -> Column:
@@ -117,9 +120,9 @@ def measures(text: Column) -> Column:
             long(bind(_window_hashes(words), _words_in_repeats), "n_repeat_words"),
             long(F.size(lines), "n_lines"),
             long(F.regexp_count(t, F.lit("!")), "n_exclamations"),
-            long(F.size(F.array_intersect(words, stop_words)), "n_stop_words"),
+            long(F.regexp_count(t, F.lit(stop_words)), "n_stop_words"),
             # Letters of other scripts take two bytes or more, those of Latin script mostly one.
-            (2 * F.octet_length(t) <= 3 * F.length(t)).alias("latin"),
+            ((2 * F.octet_length(t) <= 3 * F.length(t)) & ~t.rlike(OTHER_LETTERS)).alias("covered"),
         )
 
     return bind(
@@ -148,8 +151,8 @@ def passes(m: Column, rules: tuple[Threshold, ...]) -> Column:
         if rule.most is not None:
             within = within & (value <= base * rule.most)
         exempt = m["n_words"] < rule.from_words
-        if rule.latin:
-            exempt = exempt | ~m["latin"]
+        if rule.covered:
+            exempt = exempt | ~m["covered"]
         verdict = verdict & (within | exempt)
     return verdict
 

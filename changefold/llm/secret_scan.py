@@ -123,12 +123,20 @@ def _counts(match: Column, rule: Rule) -> Column:
     return F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least
 
 
+#: Matches whose places are found in one go.
+PART = 64
+
+
 def _spans(text: Column, rule: Rule, rank: int, tried: Column) -> Column:
     """Spans of one rule: positions follow from the lengths of the matches and of the gaps between them."""
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
     def placed(matches: Column, gaps: Column) -> Column:
-        state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        def of_part(part: Column) -> Column:
+            return F.sequence(part * PART, F.least(part * PART + PART, F.size(matches)) - 1)
+
+        def width(i: Column) -> Column:
+            return F.length(F.get(gaps, i)) + F.length(F.get(matches, i))
 
         def step(s: Column, i: Column) -> Column:
             start = s.at + F.length(F.get(gaps, i))
@@ -139,7 +147,19 @@ def _spans(text: Column, rule: Rule, rank: int, tried: Column) -> Column:
             more = F.when(_counts(F.get(matches, i), rule), F.array(span)).otherwise(none)
             return F.struct(end.alias("at"), F.concat(s.spans, more).alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), state, step, lambda s: s.spans)
+        def spans_from(at: Column, part: Column) -> Column:
+            return F.aggregate(of_part(part), F.struct(at.alias("at"), none.alias("spans")), step, lambda s: s.spans)
+
+        # Each step copies the list so far, so lists are short: one for each part, after one of where the parts start.
+        parts = F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / PART).cast("int"))
+        starts = F.aggregate(
+            parts,
+            F.array(F.lit(0)),
+            lambda found, part: F.concat(
+                found, F.array(F.element_at(found, -1) + F.aggregate(of_part(part), F.lit(0), lambda total, i: total + width(i)))
+            ),
+        )
+        return bind(starts, lambda s: F.flatten(F.transform(parts, lambda part: spans_from(F.get(s, part), part))))
 
     return bind(
         _matches(text, rule, tried),

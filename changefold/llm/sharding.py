@@ -68,12 +68,14 @@ def deal(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     Needs a column ``link``; the rows may repeat and any column may be null.
-    Shard sizes differ by one row at most.  ``docs`` is read several times; give
+    Earlier columns of these names are replaced.  Shard sizes differ by one row at most.  ``docs`` is read several times; give
     a stored table of small rows.  An empty table stays empty.
     """
     rows = docs.count()
     quotas = _quotas(docs, rows, shards)
-    columns = docs.columns
+    # Whole rows in one column, so that no name of theirs meets one used here.
+    given = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    docs, columns = docs.select("link", F.struct(*given).alias("row")), ["row"]
     placed = docs.withColumn("origin", F.pmod(F.xxhash64(*columns), F.lit(shards)).cast("int"))
     # Null links hold no group together; groups of one have no one to follow.
     cells = placed.where("link is not null").groupBy("link", "origin").agg(F.count("*").alias("rows"))
@@ -110,4 +112,4 @@ def deal(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
         .join(F.broadcast(free), (F.col("place") >= F.col("from_place")) & (F.col("place") < F.col("from_place") + F.col("places")))
         .select(*columns, "shard", (F.col("taken") + F.col("place") - F.col("from_place")).alias("slot"))
     )
-    return stay.unionByName(moved)
+    return stay.unionByName(moved).select("row.*", "shard", "slot")
