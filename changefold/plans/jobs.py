@@ -19,6 +19,7 @@ from changefold.operators import audits as AU
 from changefold.operators import flatmap as FM
 from changefold.operators import joins as JN
 from changefold.operators import membership as MB
+from changefold.operators import partitions as PT
 from changefold.operators import tables as TB
 from changefold.operators.ordering import DEFAULT_ROWS_PER_BUCKET, SeqBuckets, plan_buckets, value_at_rank
 from changefold.operators.records import decode_group_lists, decode_id_lists, decode_users, valid_lists, valid_users
@@ -109,6 +110,12 @@ def compact_log(spark: SparkSession, d: str) -> DataFrame:
     return _write_read(spark, compacted, run_folder(spark, "compact_log"))
 
 
+def order_input_logs(spark: SparkSession, d: str) -> DataFrame:
+    """The list and user logs in one common order that keeps the order of each partition."""
+    logs = _logs(spark, d, ["user_lists", "user_records"])
+    return PT.common_order(logs, _buckets(*logs.values()))
+
+
 def drop_redelivered_records(spark: SparkSession, d: str) -> DataFrame:
     """The four input logs without redelivered copies: log, seq, key, value, ts; nothing else dropped."""
     return AU.drop_redelivered(_logs(spark, d, LG.INPUT_LOGS))
