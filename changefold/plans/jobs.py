@@ -20,6 +20,7 @@ from changefold.operators import flatmap as FM
 from changefold.operators import joins as JN
 from changefold.operators import membership as MB
 from changefold.operators import partitions as PT
+from changefold.operators import parts as PA
 from changefold.operators import tables as TB
 from changefold.operators.ordering import DEFAULT_ROWS_PER_BUCKET, SeqBuckets, plan_buckets, value_at_rank
 from changefold.operators.records import decode_group_lists, decode_id_lists, decode_users, valid_lists, valid_users
@@ -497,6 +498,14 @@ def publish_group_changes(spark: SparkSession, d: str, out_log: str | None = Non
     return publish_changes(spark, UG.snapshot(lists, users, b), _log(spark, d, "published_groups"), out_log)
 
 
+def publish_groups_in_parts(spark: SparkSession, d: str, max_bytes: int = MESSAGE_LIMIT) -> DataFrame:
+    """The published groups log with records above the size limit in parts, written as a log; long invalid values go apart."""
+    parts, rejected = PA.in_parts(LG.distinct_records(_log(spark, d, "published_groups")), max_bytes)
+    base = run_folder(spark, "publish_groups_in_parts")
+    rejected.write.parquet(f"{base}/quarantine")
+    return _write_read(spark, parts, f"{base}/log")
+
+
 def group_update_volume(spark: SparkSession, d: str) -> DataFrame:
     """Per group, the updates and member entries the every-change job emits."""
     lists, users, b = _lists_users(spark, d)
