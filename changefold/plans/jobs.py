@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from changefold.operators import aggregates as AG
 from changefold.operators import audits as AU
+from changefold.operators import deltas as DE
+from changefold.operators import erasure as ER
 from changefold.operators import flatmap as FM
 from changefold.operators import joins as JN
 from changefold.operators import membership as MB
@@ -506,6 +508,42 @@ def publish_groups_in_parts(spark: SparkSession, d: str, max_bytes: int = MESSAG
     return _write_read(spark, parts, f"{base}/log")
 
 
+def publish_group_deltas(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Group changes as single member changes, appended to ``out``/changes (by default a new folder).
+
+    Full lists go to ``out``/lists.  Only changes after the last one in the log
+    are appended and returned, so a rerun without new input appends nothing.
+    """
+    lists, users, b = _lists_users(spark, d)
+    changes = cut_lineage(UG.group_changes(lists, users, b).drop("ts"), "group_changes")
+    out = out or run_folder(spark, "publish_group_deltas")
+    full, new = DE.full_lists(changes, b), DE.member_changes(changes)
+    if LG.path_exists(spark, f"{out}/changes"):
+        done = spark.read.parquet(f"{out}/changes").agg(F.max("seq")).first()[0]
+        if done is not None:
+            full, new = full.where(F.col("as_of_seq") > done), new.where(F.col("seq") > done)
+    # Lists first: if the job stops in between, the next run appends them again, which readers allow for.
+    full.write.mode("append").parquet(f"{out}/lists")
+    new.write.mode("append").parquet(f"{out}/changes")
+    return new
+
+
+def erase_deleted_users(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Records that name deleted users, with what becomes of each: log, seq, key, change, value.
+
+    Writes the cleaned logs to ``out`` (by default a new folder) under their own
+    names, and the records that can't be searched to ``out``/unsearchable.
+    """
+    logs = _logs(spark, d, LG.ALL_LOGS)
+    out = out or run_folder(spark, "erase_deleted_users")
+    found = ER.records_to_erase(logs, ER.deleted_users(logs["user_records"]))
+    found = _write_read(spark, found, f"{out}/changes")
+    for name, log in logs.items():
+        ER.erase_records(log, found.where(F.col("log") == name)).write.parquet(LG.table_path(out, name))
+    ER.unsearchable(_logs(spark, out, LG.ALL_LOGS)).write.parquet(f"{out}/unsearchable")
+    return found
+
+
 def group_update_volume(spark: SparkSession, d: str) -> DataFrame:
     """Per group, the updates and member entries the every-change job emits."""
     lists, users, b = _lists_users(spark, d)
