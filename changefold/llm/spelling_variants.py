@@ -64,11 +64,14 @@ def words_of(doc_id: str, text: str) -> Counter:
     """
     runs = Counter(_RUN.findall(text.encode("latin-1", "replace").lower()))
     start = zlib.crc32(f"{doc_id}:".encode())
-    for run in list(runs):
+    damaged = []
+    for run in runs:
         check = zlib.crc32(run if run.isascii() else run.decode("latin-1").encode(), start)
         if check % DAMAGED == 0:
-            at = check % len(run)
-            runs[run[:at] + run[at + 1 :]] += runs.pop(run)
+            damaged.append((run, check % len(run)))
+    # All letters go at once: a shortened run may equal another run that lacks a letter too, and must not lose a second one.
+    for run, at, n in [(run, at, runs.pop(run)) for run, at in damaged]:
+        runs[run[:at] + run[at + 1 :]] += n
     return runs
 
 

@@ -76,3 +76,8 @@ def test_blocks_of_a_subtrie_lose_no_pair(spark, rows, monkeypatch):
 def test_no_words(spark):
     assert SV.variants(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert SV.variants(spark.createDataFrame([(1, "a b")], "doc_id long, text string")).count() == 0
+
+
+def test_a_shortened_run_loses_no_second_letter():
+    # In this document both "anteaters" and "aneaters" lack a letter.
+    assert SV.words_of("35109", "anteaters aneaters anteaters") == {b"aneaters": 2, b"aneates": 1}
