@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from changefold.streaming import jobs as SJ
+from changefold.streaming import processors as P
 from changefold.streaming import tables as ST
 from changefold.workspace import run_folder
 
@@ -124,3 +125,29 @@ def test_member_list_stream_equals_batch(spark, base):
     )
     assert streamed == batch
     assert ("g1", 5, 0, None) in streamed
+
+
+def test_a_group_emits_each_member_once_a_stretch():
+    """A group of 300 members that join one by one: its lists hold 45,150 entries."""
+
+    class State:
+        def __init__(self):
+            self.held = {}
+
+        def get(self):
+            return None
+
+        def update(self, value):
+            self.value = value
+
+        def updateValue(self, key, value):
+            self.held[key] = value
+
+    lists = P.MemberLists()
+    lists._state, lists._members = State(), State()
+    change = P.ChangeRow
+    rows = [change("g", f"u{i}", i, 1, "add", f"u{i}", "A", None) for i in range(300)]
+    out = list(lists.handleInputRows(("g",), iter(rows), None))
+    assert sum(len(r.changes) for r in out) == 300
+    assert sum(m[1] - m[0] + 1 for r in out for m in r.members) == 300 * 301 // 2
+    assert sum(len(r.members) for r in out) < 2000
