@@ -127,6 +127,15 @@ def test_member_list_stream_equals_batch(spark, base):
     assert ("g1", 5, 0, None) in streamed
 
 
+def test_a_copy_that_arrives_after_a_later_record_is_no_new_record(spark, base):
+    feed = f"{base}/feed"
+    os.makedirs(feed.removeprefix("file:"))
+    first = ("user_records", 1, "u1", user("u1", "A"))
+    write_files(spark, feed, [[first, ("user_records", 2, "u1", None)], [first, ("user_lists", 3, None, "[]")]])
+    run(SJ.record_counts(spark, feed, f"{base}/out", f"{base}/ckpt", files_per_batch=1))
+    assert sorted(tuple(r) for r in ST.total_counts(spark, f"{base}/out").collect()) == [("user_lists", 1, 0, 1), ("user_records", 3, 1, 2)]
+
+
 def test_a_group_emits_each_member_once_a_stretch():
     """A group of 300 members that join one by one: its lists hold 45,150 entries."""
 
