@@ -8,12 +8,17 @@ task.  These helpers split each key's rows into contiguous ``seq`` ranges
 a bucket boundary are carried over from a small per-(key, bucket) summary,
 joined back on (key, bucket) -- the side the window already partitioned.
 With a single bucket they reduce to the plain window.
+
+A bucketed step stores its input, which is read twice.  :func:`hot_keys_apart`
+therefore leaves it to the few keys that need it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +39,8 @@ class SeqBuckets:
     low: int
     width: int
     count: int
+    #: A key with more rows than this needs the buckets.
+    rows: int = DEFAULT_ROWS_PER_BUCKET
 
     def of(self, seq: Column) -> Column:
         idx = F.floor((seq.cast("decimal(38,0)") - F.lit(self.low)) / F.lit(self.width)).cast("bigint")
@@ -60,7 +67,30 @@ def plan_buckets(
     if count == 1 or hi == lo:
         return None
     width = (int(hi) - int(lo)) // count + 1
-    return SeqBuckets(low=int(lo), width=int(width), count=int(count))
+    return SeqBuckets(low=int(lo), width=int(width), count=int(count), rows=rows_per_bucket)
+
+
+def hot_keys_apart(
+    tables: list[tuple[DataFrame, str]], step: Callable[..., DataFrame], buckets: SeqBuckets | None
+) -> DataFrame:
+    """``step(*tables, buckets)`` for the keys with very many rows, ``step(*tables, None)`` for all others.
+
+    ``tables`` come with the column that holds their key; ``step`` treats each
+    key on its own.  The tables are read up to three times, so they should be
+    stored.  A key is hot when it has more than ``buckets.rows`` rows in all
+    tables together, so few keys are, and only these reach the driver.
+    """
+    frames = [df for df, _ in tables]
+    if buckets is None:
+        return step(*frames, None)
+    keys = reduce(DataFrame.unionAll, [df.select(F.col(key).alias("key")) for df, key in tables])
+    sizes = keys.where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    hot = [r.key for r in sizes.where(F.col("n") > buckets.rows).collect()]
+    if not hot:
+        return step(*frames, None)
+    few = [df.where(F.col(key).isin(hot)) for df, key in tables]
+    rest = [df.where(F.col(key).isNull() | ~F.col(key).isin(hot)) for df, key in tables]
+    return step(*few, buckets).unionByName(step(*rest, None))
 
 
 def _bucketed(df: DataFrame, seq_col: str, buckets: SeqBuckets) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from changefold.operators.flatmap import association_flat_map, list_transitions, retracting_flat_map
 from changefold.operators.membership import current_assignment, latest_lists
-from changefold.operators.ordering import SeqBuckets, last_before, next_row, previous_row
+from changefold.operators.ordering import SeqBuckets, hot_keys_apart, last_before, next_row, previous_row
 from changefold.operators.records import valid_lists, valid_users
 from changefold.operators.tables import live_users
-from changefold.plans.user_groups import flat_rows, joined_changes
+from changefold.plans.user_groups import by_user, flat_rows, join_flat_rows, transitions
 from changefold.workspace import cut_lineage
 
 HISTORY_COLUMNS = ["user_key", "from_seq", "to_seq", "group_id", "user_id", "name"]
@@ -26,8 +26,12 @@ def membership_history(lists_log: DataFrame, users_log: DataFrame, buckets: SeqB
     ``to_seq`` is the record that ended the stretch, null while it lasts.  A
     record that repeats a listing or a value continues it.
     """
+    return by_user(lists_log, users_log, _user_stretches, buckets)
+
+
+def _user_stretches(flat: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None) -> DataFrame:
     key, order = ["user_key"], ["seq", "pos"]
-    changes = joined_changes(lists_log, users_log, buckets)
+    changes = join_flat_rows(flat, users_log, buckets)
     member = F.when(~F.col("is_delete"), F.struct("group_id", "user_id", "name"))
     states = changes.select("user_key", "seq", "pos", member.alias("member"))
     # One record can touch a user several times; what holds after it counts.
@@ -59,7 +63,9 @@ def lost_member_causes(lost: DataFrame, lists_log: DataFrame, buckets: SeqBucket
     up the next record there, and a user with many records is split like any hot key.
     """
     lists = valid_lists(lists_log)
-    events = association_flat_map(list_transitions(lists, buckets), carry=["source_partition"])
+    events = association_flat_map(transitions(lists_log, buckets), carry=["source_partition"])
+    # Most users lose nothing, so their records are left out before they are sorted.
+    events = events.join(lost.select(F.col("user_key").alias("user_id")).distinct(), "user_id", "left_semi")
     record = F.struct("seq", "group_id", "present", "source_partition")
     latest = lists.groupBy("key").agg(F.max_by(F.struct("seq", "source_partition"), "seq").alias("_l"))
     listings = lost.join(latest, lost["group_id"] == latest["key"]).select(
@@ -69,7 +75,13 @@ def lost_member_causes(lost: DataFrame, lists_log: DataFrame, buckets: SeqBucket
     both = events.select("user_id", "seq", F.lit(0).alias("listing"), "group_id", "source_partition", record.alias("record")).unionByName(
         listings.withColumn("listing", F.lit(1)), allowMissingColumns=True
     )
-    both = last_before(both, ["user_id"], ["seq", "listing"], {"culprit": F.col("record")}, buckets, reverse=True)
+    if buckets is not None:
+        both = cut_lineage(both, "listings_and_records")
+
+    def with_culprit(df: DataFrame, b: SeqBuckets | None) -> DataFrame:
+        return last_before(df, ["user_id"], ["seq", "listing"], {"culprit": F.col("record")}, b, reverse=True)
+
+    both = hot_keys_apart([(both, "user_id")], with_culprit, buckets)
     return both.where("listing = 1").select(
         "group_id",
         F.col("user_id").alias("user_key"),

@@ -21,6 +21,8 @@ record and the latest list record assigning them (then by place in list).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +31,33 @@ from changefold.operators.aggregates import rekey_by_group, retracting_aggregate
 from changefold.operators.flatmap import list_transitions, retracting_flat_map
 from changefold.operators.joins import table_join_changelog
 from changefold.operators.membership import association_members, current_assignment
-from changefold.operators.ordering import SeqBuckets, number_within
+from changefold.operators.ordering import SeqBuckets, hot_keys_apart, number_within
 from changefold.operators.records import valid_lists, valid_users
 from changefold.operators.tables import live_users
+from changefold.workspace import cut_lineage
 
 SNAPSHOT_COLUMNS = ["group_id", "position", "user_key", "user_id", "name"]
 ASSOCIATION_COLUMNS = ["group_id", "user_key", "user_id", "name"]
 
 
+def transitions(lists_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """The applicable records of a list log, each with the list its group had stored before."""
+    return hot_keys_apart([(lists_log, "key")], lambda log, b: list_transitions(valid_lists(log), b), buckets)
+
+
 def flat_rows(lists_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """Retracting flat-map records (user_id, group_id, seq, pos, ts) of a list log."""
-    return retracting_flat_map(list_transitions(valid_lists(lists_log), buckets))
+    return retracting_flat_map(transitions(lists_log, buckets))
+
+
+def by_user(
+    lists_log: DataFrame, users_log: DataFrame, step: Callable[..., DataFrame], buckets: SeqBuckets | None = None
+) -> DataFrame:
+    """``step(flat, users_log, buckets)`` over the flat-map of a list log and a user log, with hot users apart."""
+    flat = flat_rows(lists_log, buckets)
+    if buckets is not None:
+        flat = cut_lineage(flat, "flat_rows")
+    return hot_keys_apart([(flat, "user_id"), (users_log, "key")], step, buckets)
 
 
 def assigned_members(assignment: DataFrame, users: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
@@ -61,7 +79,10 @@ def assigned_members(assignment: DataFrame, users: DataFrame, buckets: SeqBucket
         F.greatest(F.col("a.seq"), F.col("u.seq")).alias("_order_seq"),
         F.when(list_later, F.col("a.pos")).otherwise(F.lit(0)).alias("_order_pos"),
     )
-    j = number_within(j, ["group_id"], ["_order_seq", "_order_pos"], "position", buckets)
+    if buckets is not None:
+        j = cut_lineage(j, "assigned_members")
+    order = ["_order_seq", "_order_pos"]
+    j = hot_keys_apart([(j, "group_id")], lambda df, b: number_within(df, ["group_id"], order, "position", b), buckets)
     return j.select(*SNAPSHOT_COLUMNS)
 
 
@@ -96,7 +117,7 @@ def join_flat_rows(flat: DataFrame, users_log: DataFrame, buckets: SeqBuckets |
 
 def joined_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """:func:`join_flat_rows` over the flat-map of a list log."""
-    return join_flat_rows(flat_rows(lists_log, buckets), users_log, buckets)
+    return by_user(lists_log, users_log, join_flat_rows, buckets)
 
 
 def rekey_joined(joined: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
@@ -117,12 +138,12 @@ def rekey_joined(joined: DataFrame, buckets: SeqBuckets | None = None) -> DataFr
 
 def group_changes(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """Group retractions and adds of the joined change log, with ``ts``."""
-    return rekey_joined(joined_changes(lists_log, users_log, buckets), buckets)
+    return by_user(lists_log, users_log, lambda flat, users, b: rekey_joined(join_flat_rows(flat, users, b), b), buckets)
 
 
 def lists_log(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """Each group update as JSON: group_id, seq, pos, ts, value (null = group deleted)."""
-    lists = retracting_aggregate(changes, buckets)
+    lists = hot_keys_apart([(changes, "group_id")], retracting_aggregate, buckets)
     return lists.select("group_id", "seq", "pos", "ts", J.encode_members(F.col("members")).alias("value"))
 
 
@@ -142,7 +163,9 @@ def per_commit(changes: DataFrame, buckets: SeqBuckets | None = None) -> DataFra
     ``changes``: rows of :func:`group_changes`.  A delete that ends an interval
     is kept.  Only the lists returned are built.
     """
-    lists = retracting_aggregate(changes, buckets, per=commit_second())
+    lists = hot_keys_apart(
+        [(changes, "group_id")], lambda df, b: retracting_aggregate(df, b, per=commit_second()), buckets
+    )
     return lists.select(
         "group_id", commit_second().alias("window_start"), "seq", "pos", J.encode_members(F.col("members")).alias("value")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from changefold.operators.ordering import plan_buckets, previous_row, value_at_rank
+from changefold.operators.ordering import hot_keys_apart, plan_buckets, previous_row, value_at_rank
 
 
 def test_value_at_rank_is_exact_even_with_a_coarse_sketch(spark):
@@ -39,3 +39,18 @@ def test_bucketed_steps_compute_their_input_once(spark):
     rows = df.collect()
     assert computed.value == 300
     assert all((r.one and r.one.seq) == (r.seq - 3 if r.seq > 2 else None) for r in rows)
+
+
+def test_only_hot_keys_take_the_bucketed_step(spark):
+    log = spark.range(0, 400).select(F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string")).alias("key"), F.col("id").alias("seq"))
+    log = log.unionByName(spark.sql("select cast(null as string) key, 400L seq"))
+    plan, taken = plan_buckets(log, rows_per_bucket=100), []
+
+    def step(df, buckets):
+        taken.append((buckets is not None, df.count()))
+        return previous_row(df, ["key"], ["seq"], ["seq"], "prev", buckets)
+
+    rows = hot_keys_apart([(log, "key")], step, plan).collect()
+    assert sorted(taken) == [(False, 101), (True, 300)]
+    expected = {(r.key, r.seq, r.prev) for r in previous_row(log, ["key"], ["seq"], ["seq"], "prev").collect()}
+    assert len(rows) == 401 and {(r.key, r.seq, r.prev) for r in rows} == expected
