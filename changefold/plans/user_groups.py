@@ -88,16 +88,23 @@ def assigned_members(assignment: DataFrame, users: DataFrame, buckets: SeqBucket
 
 def snapshot(lists_log: DataFrame, users_log: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """Current groups: group_id, position, user_key, user_id, name."""
-    assignment = current_assignment(flat_rows(lists_log, buckets))
-    users = live_users(valid_users(users_log))
-    return assigned_members(assignment, users, buckets)
+    return snapshot_with(lists_log, live_users(valid_users(users_log)), buckets)
+
+
+def snapshot_with(lists_log: DataFrame, users: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
+    """:func:`snapshot` with the current users table."""
+    return assigned_members(current_assignment(flat_rows(lists_log, buckets)), users, buckets)
 
 
 def association(lists_log: DataFrame, users_log: DataFrame) -> DataFrame:
     """Association-mode groups: group_id, user_key, user_id, name (no order)."""
+    return association_with(lists_log, live_users(valid_users(users_log)))
+
+
+def association_with(lists_log: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`association` with the current users table."""
     pairs = association_members(valid_lists(lists_log)).alias("p")
-    users = live_users(valid_users(users_log)).alias("u")
-    return pairs.join(users, F.col("p.user_id") == F.col("u.key"), "inner").select(
+    return pairs.join(users.alias("u"), F.col("p.user_id") == F.col("u.key"), "inner").select(
         F.col("p.group_id").alias("group_id"),
         F.col("u.key").alias("user_key"),
         F.col("u.user.id").alias("user_id"),
