@@ -7,7 +7,7 @@ from changefold.plans import jobs
 from changefold.plans import user_groups as UG
 
 
-@pytest.mark.parametrize("job", [jobs.multi_group_users])
+@pytest.mark.parametrize("job", [jobs.multi_group_users, jobs.lost_members])
 def test_one_users_table_for_both_modes(spark, small, monkeypatch, job):
     built, live_users = [], TB.live_users
     for module in (TB, UG):
