@@ -35,7 +35,9 @@ def _load_batch(spark: SparkSession, out_dir: str, files: DataFrame, batch_id: i
     )
     accepted.write.mode("overwrite").parquet(f"{out_dir}/logs/batch_id={batch_id}")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
-    reached = accepted.groupBy("topic").agg(F.max("seq").alias("records"))
+    # Counted in what was just written, so the text is not split and numbered again.
+    written = spark.read.schema(accepted.schema).parquet(f"{out_dir}/logs/batch_id={batch_id}")
+    reached = written.groupBy("topic").agg(F.max("seq").alias("records"))
     reached = reached.unionByName(offsets).groupBy("topic").agg(F.max("records").alias("records"))
     reached.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
